@@ -127,6 +127,19 @@ MART_ORDER: dict[str, tuple[tuple[str, bool], ...]] = {
 
 MART_NAMES: tuple[str, ...] = tuple(MART_ORDER)
 
+# Column types of each mart, for reading back a mart that is missing.
+MART_SCHEMAS: dict[str, str] = {
+    "monthly_sales": "order_year int, order_month int, total_revenue double, total_orders bigint, avg_order_value double",
+    "category_sales": "category string, total_revenue double, total_units_sold bigint, total_orders bigint",
+    "top_products": "product_id bigint, product_name string, category string, total_revenue double, "
+    "total_units_sold bigint, total_orders bigint",
+    "customer_summary": "user_id bigint, name string, email string, gender string, city string, "
+    "total_spent double, total_orders bigint, avg_order_value double",
+    "order_status": "order_status string, order_count bigint, total_amount double",
+    "event_funnel": "event_type string, event_count bigint",
+    "city_sales": "city string, total_revenue double, total_orders bigint, avg_order_value double",
+}
+
 
 def display_order(mart: str) -> list[Column]:
     """Sort columns of a mart's display order."""

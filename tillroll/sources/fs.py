@@ -45,3 +45,17 @@ def data_files(spark: SparkSession, location: str) -> list[tuple[str, int]]:
 
 def has_success_marker(spark: SparkSession, location: str) -> bool:
     return exists(spark, location.rstrip("/") + "/_SUCCESS")
+
+
+def has_data_files(spark: SparkSession, location: str) -> bool:
+    """True when at least one data file lies under ``location``; stops at the first."""
+    path, fs = _path_and_fs(spark, location)
+    if not fs.exists(path):
+        return False
+    base = str(path.toUri().getPath())
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        rel = str(it.next().getPath().toUri().getPath())[len(base):]
+        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part and "=" not in part):
+            return True
+    return False
