@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, events, identity, itemsets, reviews, sales
+from tillroll.operators import approx, events, identity, itemsets, learning, reviews, sales
 from tillroll.plans.shop import ShopTables
 
 
@@ -217,3 +217,33 @@ def price_anomaly_lines(spark: SparkSession, source: str) -> DataFrame:
     """Sold lines whose unit price is far from the catalogue price."""
     return sales.price_anomaly_lines(ShopTables(spark, source).details)
 
+
+
+# Models and forecasts.
+
+
+def customer_segments_kmeans(spark: SparkSession, source: str) -> DataFrame:
+    """Buyer segments by recency, frequency, spend and category mix."""
+    return learning.customer_segments(ShopTables(spark, source).details)
+
+
+def review_rating_model(spark: SparkSession, source: str) -> DataFrame:
+    """Train and evaluate a star-rating classifier on review text."""
+    return learning.review_rating_model(ShopTables(spark, source).reviews)
+
+
+def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    """Ten recommended products per shopper."""
+    shop = ShopTables(spark, source)
+    return learning.product_recommendations(shop.details, shop.events, 10)
+
+
+def churn_propensity(spark: SparkSession, source: str) -> DataFrame:
+    """Per buyer, the chance of no order in the next ninety days."""
+    shop = ShopTables(spark, source)
+    return learning.churn_propensity(shop.details, shop.events)
+
+
+def monthly_revenue_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue forecast for the next three months per category."""
+    return learning.monthly_revenue_forecast(learning.monthly_category_revenue(ShopTables(spark, source).details), 3)
