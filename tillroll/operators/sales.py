@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import amount_cents, cents_to_amount, line_total, percent, rounded_ratio, sum_cents
 from tillroll.operators.ranking import global_row_number, ntile_of_rank
+from tillroll.session import ensure_checkpoint_dir
 
 
 def _revenue(alias: str = "revenue") -> Column:
@@ -308,13 +309,16 @@ def rfm_scores(history: DataFrame, as_of: str = RFM_AS_OF, groups: int = 5) -> D
     into ``groups`` groups whose sizes differ by at most one, larger groups
     first; the best group scores ``groups``. Ranks are computed with a
     distributed global row number rather than one unpartitioned window.
+    The per-buyer measures are checkpointed once, so the count and the three
+    rankings read them instead of recomputing the order history four times.
     """
+    ensure_checkpoint_dir(history.sparkSession)
     base = history.where(F.col("last_order_at").isNotNull() & F.col("total_spent").isNotNull()).select(
         "user_id",
         F.datediff(F.lit(as_of).cast("date"), F.to_date("last_order_at")).cast("int").alias("recency_days"),
         F.col("distinct_orders").alias("frequency"),
         F.col("total_spent").alias("monetary"),
-    )
+    ).checkpoint(eager=True)
     total = base.agg(F.count(F.lit(1))).scalar()
     orders = {
         "r_score": [F.col("recency_days").asc(), F.col("user_id").asc()],
@@ -323,7 +327,7 @@ def rfm_scores(history: DataFrame, as_of: str = RFM_AS_OF, groups: int = 5) -> D
     }
     out = base
     for score, order in orders.items():
-        ranked = global_row_number(base.select("user_id", *[c for c in ("recency_days", "frequency", "monetary")]), order, "_r")
+        ranked = global_row_number(base, order, "_r")
         scored = ranked.select("user_id", (F.lit(groups + 1) - ntile_of_rank("_r", total, groups)).cast("int").alias(score))
         out = out.join(scored, "user_id")
     return out.select("user_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
