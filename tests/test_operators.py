@@ -163,3 +163,51 @@ def test_best_customers_ranks_ties_by_id(spark):
     assert list(out["rank"]) == list(range(1, 21))
     expected = sorted([r for r in rows if r[5] is not None], key=lambda r: (-r[5], r[0]))[:20]
     assert list(out["Name"]) == [r[1] for r in expected]
+
+
+def _sessions_by_scan(rows, gap_seconds=1800):
+    """Sessions found by walking each user's sorted events."""
+    by_user = {}
+    for user, at, etype in rows:
+        if at is not None:
+            by_user.setdefault(user, []).append((at, etype))
+    out = set()
+    for user, evs in by_user.items():
+        evs.sort(key=lambda e: e[0])
+        index, start, prev, n, views = 0, None, None, 0, 0
+        for at, etype in evs:
+            if prev is None or (at - prev).total_seconds() > gap_seconds:
+                if prev is not None:
+                    out.add((user, index, start, prev, n, views))
+                index, start, n, views = index + 1, at, 0, 0
+            n += 1
+            views += etype == "view"
+            prev = at
+        out.add((user, index, start, prev, n, views))
+    return out
+
+
+def test_event_sessions_stitched_across_buckets_match_a_scan(spark):
+    from datetime import datetime, timedelta
+
+    from tillroll.operators import events
+
+    rng = random.Random(11)
+    base = datetime(2024, 3, 1, 23, 0, 0)
+    rows = []
+    # One heavy user and a few light ones; gaps of exactly thirty minutes,
+    # a microsecond more, repeated timestamps and missing times included.
+    for user, count in ((1, 400), (2, 30), (3, 5)):
+        at = base
+        for _ in range(count):
+            step = rng.choice([0, 1, 60, 1799, 1800, 1800.000001, 1801, 4000, 90000])
+            at = at + timedelta(seconds=step)
+            rows.append((user, at, rng.choice(["view", "cart", "purchase", None])))
+    rows.append((4, None, "view"))
+    rows.append((5, base, "view"))
+    df = spark.createDataFrame(rows, "user_id long, event_timestamp timestamp, event_type string")
+    want = _sessions_by_scan(rows)
+    # Buckets far narrower than the gap force many sessions across edges.
+    for width in (60_000_000, 7 * 60_000_000, events.SESSION_BUCKET_MICROS, 10**12):
+        got = {tuple(r) for r in events.event_sessions(df, bucket_micros=width).collect()}
+        assert got == want, width

@@ -15,10 +15,10 @@ from tillroll.functions import percent
 
 MICROS_PER_SECOND = 1_000_000
 DAY_MICROS = 24 * 3600 * MICROS_PER_SECOND
-# Inactivity that ends a session: strictly more than thirty minutes. Times
-# have microsecond resolution, so a session window whose gap is thirty
-# minutes plus one microsecond keeps a gap of exactly thirty minutes.
-SESSION_GAP = "30 minutes 1 microsecond"
+# Inactivity that ends a session: strictly more than thirty minutes.
+SESSION_GAP_MICROS = 30 * 60 * MICROS_PER_SECOND
+# Sessions are first cut inside buckets of this width per user.
+SESSION_BUCKET_MICROS = 3600 * MICROS_PER_SECOND
 
 
 def timed(events: DataFrame) -> DataFrame:
@@ -55,21 +55,48 @@ def user_stage_funnel(events: DataFrame) -> DataFrame:
     return parts.select(F.col("step").cast("int"), "stage", F.col("users").cast("long"))
 
 
-def event_sessions(events: DataFrame) -> DataFrame:
+def event_sessions(events: DataFrame, bucket_micros: int = SESSION_BUCKET_MICROS) -> DataFrame:
     """Sessions per user: runs of events with no gap above thirty minutes.
 
-    Uses Spark's session windows, which sort each user's events and merge
-    overlapping windows in one pass.
+    A single account can hold a large share of the log, so sessions are not
+    cut over a user's whole history in one task. They are first cut inside
+    (user, hour) buckets, which spreads a heavy account over many tasks.
+    Only the first piece of a bucket can continue the last piece of the
+    previous one, so a per-user pass over one summary row per bucket (not
+    per event) decides which pieces join, and numbers the sessions. The
+    pieces are then summed into sessions with a partial aggregate.
     """
-    ev = timed(events)
-    sessions = ev.groupBy("user_id", F.session_window("event_timestamp", SESSION_GAP).alias("_w")).agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.count(F.when(F.col("event_type") == "view", 1)).alias("views"),
+    ev = timed(events).select(
+        "user_id",
+        F.unix_micros("event_timestamp").alias("_t"),
+        F.when(F.col("event_type") == "view", 1).otherwise(0).alias("_v"),
+    ).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros)))
+    inside = Window.partitionBy("user_id", "_b").orderBy("_t")
+    starts = F.coalesce((F.col("_t") - F.lag("_t").over(inside)) > F.lit(SESSION_GAP_MICROS), F.lit(True))
+    flagged = ev.withColumn("_new", starts.cast("int"))
+    numbered = flagged.withColumn("_j", F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = numbered.groupBy("user_id", "_b", "_j").agg(
+        F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_views")
+    )
+    buckets = pieces.groupBy("user_id", "_b").agg(
+        F.min("_s").alias("_first"), F.max("_e").alias("_last"), F.max("_j").alias("_pieces")
+    )
+    along = Window.partitionBy("user_id").orderBy("_b")
+    joins_previous = F.coalesce((F.col("_first") - F.lag("_last").over(along)) <= F.lit(SESSION_GAP_MICROS), F.lit(False))
+    before = F.coalesce(F.sum("_pieces").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = buckets.withColumn("_m", joins_previous.cast("long")).select(
+        "user_id",
+        "_b",
+        (before - F.sum("_m").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_off"),
+    )
+    placed = pieces.join(offsets, ["user_id", "_b"]).withColumn("session_index", (F.col("_off") + F.col("_j")).cast("int"))
+    sessions = placed.groupBy("user_id", "session_index").agg(
+        F.timestamp_micros(F.min("_s")).alias("session_start"),
+        F.timestamp_micros(F.max("_e")).alias("session_end"),
+        F.sum("_n").cast("long").alias("event_count"),
+        F.sum("_views").cast("long").alias("views"),
     )
-    index = F.row_number().over(Window.partitionBy("user_id").orderBy("session_start")).cast("int")
-    return sessions.select("user_id", index.alias("session_index"), "session_start", "session_end", "event_count", "views")
+    return sessions
 
 
 def session_daily_summary(sessions: DataFrame) -> DataFrame:
