@@ -59,12 +59,12 @@ def event_sessions(events: DataFrame, bucket_micros: int = SESSION_BUCKET_MICROS
     """Sessions per user: runs of events with no gap above thirty minutes.
 
     A single account can hold a large share of the log, so sessions are not
-    cut over a user's whole history in one task. They are first cut inside
-    (user, hour) buckets, which spreads a heavy account over many tasks.
-    Only the first piece of a bucket can continue the last piece of the
-    previous one, so a per-user pass over one summary row per bucket (not
-    per event) decides which pieces join, and numbers the sessions. The
-    pieces are then summed into sessions with a partial aggregate.
+    cut over a user's whole event history in one task. They are first cut
+    inside (user, hour) buckets, which spreads a heavy account over many
+    tasks. A new piece needs more than thirty minutes of quiet, so a bucket
+    holds at most a few pieces however many events it has: the per-user
+    pass that joins pieces across bucket edges and numbers the sessions sees
+    a number of rows bounded by the user's time span, not by event volume.
     """
     ev = timed(events).select(
         "user_id",
@@ -78,25 +78,17 @@ def event_sessions(events: DataFrame, bucket_micros: int = SESSION_BUCKET_MICROS
     pieces = numbered.groupBy("user_id", "_b", "_j").agg(
         F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_views")
     )
-    buckets = pieces.groupBy("user_id", "_b").agg(
-        F.min("_s").alias("_first"), F.max("_e").alias("_last"), F.max("_j").alias("_pieces")
+    along = Window.partitionBy("user_id").orderBy("_s")
+    opens = F.coalesce((F.col("_s") - F.lag("_e").over(along)) > F.lit(SESSION_GAP_MICROS), F.lit(True))
+    indexed = pieces.withColumn("_open", opens.cast("int")).withColumn(
+        "session_index", F.sum("_open").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
     )
-    along = Window.partitionBy("user_id").orderBy("_b")
-    joins_previous = F.coalesce((F.col("_first") - F.lag("_last").over(along)) <= F.lit(SESSION_GAP_MICROS), F.lit(False))
-    before = F.coalesce(F.sum("_pieces").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = buckets.withColumn("_m", joins_previous.cast("long")).select(
-        "user_id",
-        "_b",
-        (before - F.sum("_m").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))).alias("_off"),
-    )
-    placed = pieces.join(offsets, ["user_id", "_b"]).withColumn("session_index", (F.col("_off") + F.col("_j")).cast("int"))
-    sessions = placed.groupBy("user_id", "session_index").agg(
+    return indexed.groupBy("user_id", "session_index").agg(
         F.timestamp_micros(F.min("_s")).alias("session_start"),
         F.timestamp_micros(F.max("_e")).alias("session_end"),
         F.sum("_n").cast("long").alias("event_count"),
         F.sum("_views").cast("long").alias("views"),
     )
-    return sessions
 
 
 def session_daily_summary(sessions: DataFrame) -> DataFrame:
