@@ -89,6 +89,23 @@ def test_quarantine_accounts_for_every_raw_row(spark, odd_dir):
         assert kept.get(table, 0) == len(_duck(odd_dir, name)), table
 
 
+def test_quarantine_reasons_match_direct_counts(spark, odd_dir):
+    from tillroll.operators import cleaning
+
+    counts = quality.quarantine_rejected_rows(spark, odd_dir).toPandas().set_index(["table", "reason"])["row_count"]
+    clean = {"shoppers": "users_clean", "products": "products_clean", "shop_orders": "orders_clean",
+             "order_lines": "order_items_clean", "reviews": "reviews_clean", "user_events": "events_clean"}
+    for table in RAW_TABLES:
+        frame = pd.read_parquet(f"{odd_dir}/{table}.parquet")
+        missing = frame[list(cleaning.REQUIRED[table])].isna().any(axis=1)
+        for c in cleaning.NOT_NAN.get(table, ()):
+            missing |= frame[c].isna()
+        kept = len(_duck(odd_dir, clean[table]))
+        want = {"missing_required": int(missing.sum()), "kept": kept, "duplicate": len(frame) - int(missing.sum()) - kept}
+        got = {r: int(counts.get((table, r), 0)) for r in want}
+        assert got == want, table
+
+
 def test_data_quality_profile_matches_direct_counts(spark, odd_dir):
     got = quality.data_quality_profile(spark, odd_dir).toPandas()
     for table in RAW_TABLES:

@@ -8,7 +8,7 @@ many columns it has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,22 +109,23 @@ def tag_rows(raw: DataFrame, table: str) -> DataFrame:
 
     Exactly one copy of each key's survivor is kept; other valid rows of the
     key (exact repeats, disagreeing copies, superseded versions) are
-    duplicates. Copies are numbered only within groups of identical rows, so
-    no key's rows have to meet in one task.
+    duplicates. Rows get an id at the scan, and the first copy of a group of
+    identical rows is the one with the lowest id: a partial aggregate, so a
+    group holding a large share of the table collapses before the shuffle.
+    Only one row per distinct value meets the key survivors, and the ids of
+    kept copies join back on the id, a key without repeats, so no key's or
+    group's rows have to meet in one task.
     """
     cols = raw.columns
-    missing = ~_all_present(table)
-    numbered = raw.withColumn(
-        "_copy", F.row_number().over(Window.partitionBy(*[F.col(c) for c in cols]).orderBy(F.lit(1)))
-    ).withColumn("_missing", missing)
-    winners = cleaning.survivors(raw, table).select(
-        *[F.col(c).alias(f"_w{i}") for i, c in enumerate(cols)], F.lit(True).alias("_winner")
-    )
+    with_id = raw.withColumn("_id", F.monotonically_increasing_id())
+    firsts = with_id.groupBy(*cols).agg(F.min("_id").alias("_first"))
+    winners = cleaning.survivors(raw, table).select(*[F.col(c).alias(f"_w{i}") for i, c in enumerate(cols)])
     cond = [F.col(c).eqNullSafe(F.col(f"_w{i}")) for i, c in enumerate(cols)]
-    joined = numbered.join(winners, cond, "left").select(*cols, "_copy", "_missing", "_winner")
+    kept_ids = firsts.join(winners, cond).select(F.col("_first").alias("_kept"))
+    joined = with_id.join(kept_ids, F.col("_id") == F.col("_kept"), "left")
     reason = (
-        F.when(F.col("_missing"), "missing_required")
-        .when(F.col("_winner").isNotNull() & (F.col("_copy") == 1), "kept")
+        F.when(~_all_present(table), "missing_required")
+        .when(F.col("_kept").isNotNull(), "kept")
         .otherwise("duplicate")
     )
     return joined.select(*cols, reason.alias("reason"))
