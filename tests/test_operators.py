@@ -211,3 +211,45 @@ def test_event_sessions_stitched_across_buckets_match_a_scan(spark):
     for width in (60_000_000, 7 * 60_000_000, events.SESSION_BUCKET_MICROS, 10**12):
         got = {tuple(r) for r in events.event_sessions(df, bucket_micros=width).collect()}
         assert got == want, width
+
+
+def test_status_transitions_paired_across_buckets_match_a_scan(spark):
+    from datetime import datetime, timedelta
+
+    from tillroll.operators import sales
+
+    rng = random.Random(5)
+    base = datetime(2024, 5, 1, 22, 0, 0)
+    rows = []
+    # One order exported many times, a few with one to three versions, exact
+    # repeats, padded and lower-case statuses, and a missing status.
+    for order, count in ((1, 300), (2, 3), (3, 1), (4, 2)):
+        at = base
+        for _ in range(count):
+            at = at + timedelta(seconds=rng.choice([1, 59, 3600, 86399, 86400, 200000]))
+            status = rng.choice(["pending", " PENDING ", "shipped", "Delivered", None])
+            rows.append((order, 7, "2024-05-01", status, 10.0, at))
+            if rng.random() < 0.1:
+                rows.append((order, 7, "2024-05-01", status, 10.0, at))
+    rows.append((None, 7, "2024-05-01", "pending", 1.0, base))
+    df = spark.createDataFrame(
+        rows, "order_id long, user_id long, order_date string, order_status string, total_amount double, updated_at timestamp"
+    )
+    versions = {}
+    for order, _u, _d, status, _a, at in rows:
+        if order is not None:
+            versions[(order, at)] = None if status is None else status.strip(" ").upper()
+    want = {}
+    for order in {k[0] for k in versions}:
+        seq = sorted((at, st) for (o, at), st in versions.items() if o == order)
+        for (t0, s0), (t1, s1) in zip(seq, seq[1:]):
+            if s0 != s1:
+                n, total = want.get((s0, s1), (0, 0.0))
+                want[(s0, s1)] = (n + 1, total + (t1 - t0).total_seconds() / 3600)
+    want = {k: (n, round(total / n, 6)) for k, (n, total) in want.items()}
+    for width in (60_000_000, 3600_000_000, sales.VERSION_BUCKET_MICROS, 10**13):
+        got = {
+            (r.from_status, r.to_status): (r.transitions, round(r.avg_hours, 6))
+            for r in sales.order_status_transitions(df, bucket_micros=width).collect()
+        }
+        assert got == want, width

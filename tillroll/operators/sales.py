@@ -333,23 +333,49 @@ def rfm_scores(history: DataFrame, as_of: str = RFM_AS_OF, groups: int = 5) -> D
     return out.select("user_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
 
 
-def order_status_transitions(shop_orders: DataFrame) -> DataFrame:
+# Order versions are paired inside buckets of this width per order first.
+VERSION_BUCKET_MICROS = 24 * 3600 * 1_000_000
+
+
+def order_status_transitions(shop_orders: DataFrame, bucket_micros: int = VERSION_BUCKET_MICROS) -> DataFrame:
     """Moves between statuses across each order's exported versions.
 
     Exact repeats count once; consecutive versions (by updated_at) whose
     normalised statuses differ make one transition, timed in hours.
+
+    One order may be exported very many times, so its versions are not
+    sorted in one task: consecutive versions are paired inside (order, day)
+    buckets, and the pair across each bucket edge joins the last version of
+    one bucket to the first of the next, found from one summary row per
+    bucket with a partial aggregate.
     """
     versions = shop_orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", "updated_at", F.upper(F.trim(F.col("order_status"), F.lit(" "))).alias("status")
-    ).distinct()
-    w = Window.partitionBy("order_id").orderBy("updated_at")
-    paired = versions.select(
-        F.lag("status").over(w).alias("from_status"),
+        "order_id",
+        F.unix_micros("updated_at").alias("_t"),
+        F.upper(F.trim(F.col("order_status"), F.lit(" "))).alias("status"),
+    ).distinct().withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_micros)))
+    inside = Window.partitionBy("order_id", "_b").orderBy("_t")
+    within = versions.select(
+        F.lag("status").over(inside).alias("from_status"),
         F.col("status").alias("to_status"),
-        F.lag("updated_at").over(w).alias("_prev"),
-        "updated_at",
-    ).where(F.col("_prev").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
-    hours = (F.unix_micros("updated_at") - F.unix_micros("_prev")) / F.lit(3600.0 * 1_000_000)
+        F.lag("_t").over(inside).alias("_prev"),
+        "_t",
+    ).where(F.col("_prev").isNotNull())
+    edges = versions.groupBy("order_id", "_b").agg(
+        F.min("_t").alias("_first_t"),
+        F.min_by("status", "_t").alias("_first_status"),
+        F.max("_t").alias("_last_t"),
+        F.max_by("status", "_t").alias("_last_status"),
+    )
+    along = Window.partitionBy("order_id").orderBy("_b")
+    across = edges.select(
+        F.lag("_last_status").over(along).alias("from_status"),
+        F.col("_first_status").alias("to_status"),
+        F.lag("_last_t").over(along).alias("_prev"),
+        F.col("_first_t").alias("_t"),
+    ).where(F.col("_prev").isNotNull())
+    paired = within.unionByName(across).where(~F.col("from_status").eqNullSafe(F.col("to_status")))
+    hours = (F.col("_t") - F.col("_prev")) / F.lit(3600.0 * 1_000_000)
     return paired.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.avg(hours).alias("avg_hours")
     )
