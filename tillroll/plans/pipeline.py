@@ -1,11 +1,14 @@
 """The batch job end to end: raw exports to ten published datasets, the
 row-count audit, the dashboard refresh and the partitioned sales export.
 
-``run_pipeline(spark, source, out)`` checks all six inputs, cleans them,
-writes order_details, reviews_with_products and events_clean, then builds
-the seven marts from the *written* fact and event tables. Reading back what
-was just published cuts the lineage, so each mart scans compact Parquet
-(with column pruning) instead of redoing the cleaning and the three joins.
+``run_pipeline(spark, source, out)`` checks all six inputs, cleans each
+table once and writes it (events_clean is published, the other clean tables
+go to the run's work folder under ``spark.checkpoint.dir``), builds and
+writes order_details and reviews_with_products from the written clean
+tables, then the seven marts from the *written* fact and event tables.
+Reading back what was just written cuts the lineage, so no later step or
+audit count redoes a dedup shuffle or the three joins, and each mart scans
+compact Parquet with column pruning.
 """
 
 from __future__ import annotations
@@ -47,24 +50,28 @@ def run_pipeline(spark: SparkSession, source: str, out: str) -> DataFrame:
     out = out.rstrip("/")
     check_raw_inputs(spark, source)
     raw = read_all_raw(spark, source)
-    clean = cleaning.clean_all(raw)
+    # Each table is cleaned (one dedup shuffle) exactly once: the clean
+    # tables are written, events_clean as a published dataset and the rest
+    # under this run's work folder, and everything after reads them back.
+    work = new_work_dir(spark, "clean")
+    clean = {}
+    for name, df in cleaning.clean_all(raw).items():
+        path = f"{out}/{name}" if name in PUBLISHED else f"{work}/{name}"
+        write_dataset(df, path)
+        clean[name] = spark.read.parquet(path)
     details = model.order_details(
         clean["order_items_clean"], clean["orders_clean"], clean["products_clean"], clean["users_clean"]
     )
     write_dataset(details, f"{out}/order_details")
     write_dataset(model.reviews_with_products(clean["reviews_clean"], clean["products_clean"]), f"{out}/reviews_with_products")
-    write_dataset(clean["events_clean"], f"{out}/events_clean")
 
     published_details = spark.read.parquet(f"{out}/order_details")
-    published_events = spark.read.parquet(f"{out}/events_clean")
-    built = marts.build_marts(published_details, clean["orders_clean"], published_events)
+    built = marts.build_marts(published_details, clean["orders_clean"], clean["events_clean"])
     for name, df in built.items():
         write_dataset(marts.in_display_order(df, name), f"{out}/{name}")
 
     parts = [_count(raw[name], "raw", name) for name in RAW_TABLES]
-    for raw_name, clean_name in cleaning.CLEAN_NAMES.items():
-        source_df = published_events if clean_name == "events_clean" else clean[clean_name]
-        parts.append(_count(source_df, "clean", clean_name))
+    parts += [_count(clean[name], "clean", name) for name in cleaning.CLEAN_NAMES.values()]
     parts += [_count(spark.read.parquet(f"{out}/{name}"), "joined", name) for name in JOINED]
     parts += [_count(spark.read.parquet(f"{out}/{name}"), "mart", name) for name in marts.MART_NAMES]
     return _union(parts)
