@@ -253,3 +253,20 @@ def test_status_transitions_paired_across_buckets_match_a_scan(spark):
             for r in sales.order_status_transitions(df, bucket_micros=width).collect()
         }
         assert got == want, width
+
+
+def test_identity_resolution_settles_a_long_chain_in_few_rounds(spark):
+    # Made-up shoppers for the test: one chain of 300 linked alternately by
+    # a shared e-mail and a shared name and city, ids falling along the
+    # chain so the smallest id sits at the far end.
+    n = 300
+    rows = []
+    for pos in range(n):
+        uid = n - pos
+        email = f"e{pos // 2}@x.io" if pos % 2 == 0 else f"e{(pos - 1) // 2}@x.io"
+        link = (pos + 1) // 2
+        rows.append((uid, f"n{link}", email, f"c{link}"))
+    users = spark.createDataFrame(rows, "user_id long, name string, email string, city string")
+    got = {r.user_id: (r.identity_id, r.identity_size) for r in identity.shopper_identities(users, max_rounds=20).collect()}
+    assert got == _union_find_groups(rows)
+    assert set(got.values()) == {(1, n)}

@@ -5,10 +5,10 @@ or when both name and city are present, non-empty and equal after Unicode
 lower-casing. Rather than pairing the members of a key with each other, the
 graph is kept bipartite (shopper - key) and labels are propagated: every key
 takes the smallest label of its members, every shopper the smallest label
-of its keys, until nothing changes. Each step is a pair of partial
-aggregates and joins, so a key shared by a third of all shoppers is
-combined map-side, and the labels are checkpointed every round to keep the
-plan short.
+of its keys and then the label of its label, until nothing changes. Each
+step is partial aggregates and joins, so a key shared by a third of all
+shoppers is combined map-side, and the labels are checkpointed every round
+to keep the plan short.
 """
 
 from __future__ import annotations
@@ -34,6 +34,25 @@ def link_keys(users: DataFrame) -> DataFrame:
     return email.unionByName(person)
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Each shopper also takes the label of its label (pointer jumping).
+
+    A label is always the id of a shopper in the same identity, so this
+    keeps every label inside its identity while letting it travel many
+    hops per round: a long chain of linked shoppers settles in a number of
+    rounds that grows with the logarithm of its length, not the length.
+    The distinct labels are looked up first, so a label shared by very many
+    shoppers is one row in that lookup.
+    """
+    targets = labels.select(F.col("label").alias("_target")).distinct()
+    lookup = targets.join(labels, F.col("_target") == F.col("user_id")).select(
+        "_target", F.col("label").alias("_further")
+    )
+    return labels.join(lookup, F.col("label") == F.col("_target"), "left").select(
+        "user_id", F.least("label", F.coalesce("_further", "label")).alias("label")
+    )
+
+
 def shopper_identities(users: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """user_id, identity_id (smallest id of its identity) and identity_size."""
     spark = users.sparkSession
@@ -43,9 +62,10 @@ def shopper_identities(users: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     for _ in range(max_rounds):
         key_label = members.join(labels, "user_id").groupBy(*KEY).agg(F.min("label").alias("_kl"))
         offered = members.join(key_label, KEY).groupBy("user_id").agg(F.min("_kl").alias("_offer"))
-        updated = labels.join(offered, "user_id", "left").select(
+        offered_labels = labels.join(offered, "user_id", "left").select(
             "user_id", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        ).checkpoint(eager=True)
+        )
+        updated = _jump(offered_labels).checkpoint(eager=True)
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "user_id").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
