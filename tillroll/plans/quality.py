@@ -149,9 +149,15 @@ def quarantine(spark: SparkSession, source: str, out: str) -> DataFrame:
     """
     use_utc(spark)
     out = out.rstrip("/")
+    work = new_work_dir(spark, "tagged")
     parts = []
     for table in RAW_TABLES:
-        tagged = tag_rows(read_raw(spark, source, table), table)
+        # Tag once, written by reason, so the rejects and the kept rows are
+        # read back with partition pruning instead of tagging twice.
+        raw = read_raw(spark, source, table)
+        write_dataset(tag_rows(raw, table), f"{work}/{table}", partition_by=["reason"])
+        tagged_schema = T.StructType([*raw.schema.fields, T.StructField("reason", T.StringType())])
+        tagged = spark.read.schema(tagged_schema).parquet(f"{work}/{table}")
         write_dataset(tagged.where(F.col("reason") != "kept"), f"{out}/quarantine/{table}")
         kept = tagged.where(F.col("reason") == "kept").drop("reason")
         clean = cleaning.CLEANERS[table](kept)
