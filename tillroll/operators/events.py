@@ -1,8 +1,9 @@
 """Behaviour-log analyses over clean events (events_clean).
 
 The log has heavy accounts (a crawler makes about a tenth of all events),
-so per-user logic avoids holding a user's whole history in one task where
-it can: funnels use aggregates joined back to events, and the cart check
+so per-user logic avoids holding a user's whole history in one task:
+funnels use aggregates joined back to events, sessions are cut in
+(user, hour) buckets and stitched across bucket edges, and the cart check
 works on (user, day) buckets of cart and purchase events only.
 """
 
