@@ -65,17 +65,26 @@ def ingest_events(spark: SparkSession, source_folder: str, table: str, checkpoin
     Each micro-batch keeps the earliest-received copy per event_id, drops
     ids already stored by earlier batches (so a redelivery is dropped however
     late it comes), and writes its rows to its own batch partition with
-    overwrite, so replaying the batch rewrites the same rows.
+    overwrite, so replaying the batch rewrites the same rows. Rows are
+    written sorted by event_id, and the stored ids are read only within the
+    batch's id range, so Parquet row-group statistics skip stored files that
+    cannot hold a repeat.
     """
     table = table.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = keep_first(batch, ["event_id"], ["received_at"])
-        if fs.has_data_files(spark, table):
-            stored = spark.read.parquet(table).where(F.col(BATCH_COLUMN) < batch_id).select("event_id")
+        low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
+        if low is not None and fs.has_data_files(spark, table):
+            stored = (
+                spark.read.parquet(table)
+                .where((F.col(BATCH_COLUMN) < batch_id) & F.col("event_id").between(low, high))
+                .select("event_id")
+            )
             fresh = fresh.join(stored, "event_id", "left_anti")
         (
             fresh.withColumn(BATCH_COLUMN, F.lit(batch_id))
+            .sortWithinPartitions("event_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH_COLUMN)
