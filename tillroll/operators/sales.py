@@ -101,9 +101,16 @@ def product_pair_copurchase(details: DataFrame, min_orders: int = 2) -> DataFram
     many lines is split across tasks by adaptive skew-join handling, and the
     pair counts are combined map-side before their shuffle.
     """
-    baskets = order_products(details)
+    # The distinct (order, product) pairs are read four times below; they are
+    # checkpointed once so the cleaning and joins behind them run once.
+    ensure_checkpoint_dir(details.sparkSession)
+    baskets = order_products(details).checkpoint(eager=True)
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
     kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+    # Orders left with one product make no pair; dropping them first leaves
+    # the rows partitioned by order_id, so the pairing join adds no shuffle.
+    paired_orders = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+    kept = kept.join(paired_orders.select("order_id"), "order_id", "left_semi")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
