@@ -47,6 +47,24 @@ def test_event_ingest_keeps_each_event_once_across_restart(spark, tmp_path):
     }
 
 
+def test_event_ingest_drops_old_ids_redelivered_among_new_ones(spark, tmp_path):
+    source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "events"), str(tmp_path / "ckpt")
+    _append(spark, [_event(i, 1, "view", i) for i in range(100, 111)], "user_events", source)
+    jobs.ingest_events(spark, source, table, ckpt)
+    # One file with a lone redelivery, one mixing a redelivery with ids far
+    # below and above the stored ones, and one with a null id only.
+    _append(spark, [_event(105, 1, "view", 105, 90)], "user_events", source)
+    jobs.ingest_events(spark, source, table, ckpt)
+    _append(spark, [_event(5, 2, "cart", 1), _event(108, 1, "view", 108, 95), _event(9000, 3, "view", 2)], "user_events", source)
+    jobs.ingest_events(spark, source, table, ckpt)
+    _append(spark, [_event(None, 4, "view", 3)], "user_events", source)
+    jobs.ingest_events(spark, source, table, ckpt)
+    got = {r.event_id: r.received_at for r in jobs.read_event_table(spark, table).collect()}
+    assert set(got) == {5, 9000, *range(100, 111)}
+    assert got[105] == T0 + timedelta(minutes=106)
+    assert got[108] == T0 + timedelta(minutes=109)
+
+
 def test_streaming_funnel_counts_distinct_events(spark, tmp_path):
     source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "funnel"), str(tmp_path / "ckpt")
     _append(spark, [_event(1, 1, "view", 0), _event(2, 1, "view", 1), _event(3, 2, "cart", 2)], "user_events", source)
