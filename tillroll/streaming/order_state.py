@@ -65,8 +65,11 @@ class OrderStateTable:
         # The merge reads the buckets it is about to replace, so its result is
         # materialised in the checkpoint folder before the overwrite.
         merged = merged.checkpoint(eager=True)
+        # Rebalancing by bucket lets adaptive execution split a large bucket
+        # over several writing tasks and merge small ones, instead of one
+        # task writing each whole bucket.
         (
-            merged.repartition(BUCKET)
+            merged.hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
