@@ -23,7 +23,14 @@ class IncompleteDatasetError(RuntimeError):
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier dataset there."""
+    """Write ``df`` as Parquet at ``path``, replacing any earlier dataset there.
+
+    A partitioned write is rebalanced by its partition columns first, so each
+    task writes few partitions; adaptive execution splits a large partition
+    (one month, or the kept rows) over several tasks and merges small ones.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
