@@ -270,3 +270,30 @@ def test_identity_resolution_settles_a_long_chain_in_few_rounds(spark):
     got = {r.user_id: (r.identity_id, r.identity_size) for r in identity.shopper_identities(users, max_rounds=20).collect()}
     assert got == _union_find_groups(rows)
     assert set(got.values()) == {(1, n)}
+
+
+def test_tag_rows_keeps_one_copy_of_a_large_group_of_repeats(spark):
+    from tillroll.operators import cleaning
+    from tillroll.plans.quality import tag_rows
+    from tillroll.sources.tables import RAW_SCHEMAS
+
+    # Made-up shoppers for the test: one shopper exported 300 times, a
+    # disagreeing copy of it, rows without an e-mail, and a shopper exported
+    # twice with only the city differing.
+    hot = (1, "Ann", "ann@x.io", "F", "Oslo")
+    rows = [hot] * 300 + [(1, "Ann", "ann@x.io", "F", "Rome")]
+    rows += [(2, "Bo", None, "M", "Pisa")] * 3 + [(None, "Cy", "cy@x.io", "M", "Lima")]
+    rows += [(3, "Dee", "dee@x.io", "F", "Nice"), (3, "Dee", "dee@x.io", "F", "Bari")]
+    raw = spark.createDataFrame(rows, RAW_SCHEMAS["shoppers"]).repartition(5)
+    tagged = tag_rows(raw, "shoppers")
+    counts = {tuple(r) for r in tagged.groupBy("user_id", "reason").count().collect()}
+    assert counts == {
+        (1, "kept", 1),
+        (1, "duplicate", 300),
+        (2, "missing_required", 3),
+        (None, "missing_required", 1),
+        (3, "kept", 1),
+        (3, "duplicate", 1),
+    }
+    kept = {tuple(r) for r in tagged.where("reason = 'kept'").drop("reason").collect()}
+    assert kept == {tuple(r) for r in cleaning.survivors(raw, "shoppers").collect()}

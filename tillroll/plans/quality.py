@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions import decimal_text_to_double, is_blank, parse_timestamp_text
 from tillroll.operators import cleaning
-from tillroll.session import new_work_dir, use_utc
+from tillroll.session import ensure_checkpoint_dir, new_work_dir, use_utc
 from tillroll.sources.storage import read_dataset, write_dataset
 from tillroll.sources.tables import RAW_TABLES, read_raw
 
@@ -117,9 +117,12 @@ def tag_rows(raw: DataFrame, table: str) -> DataFrame:
     group's rows have to meet in one task.
     """
     cols = raw.columns
-    with_id = raw.withColumn("_id", F.monotonically_increasing_id())
+    # Ids are only stable within one materialisation, so the tagged rows are
+    # checkpointed once and every branch below reads the same ids.
+    ensure_checkpoint_dir(raw.sparkSession)
+    with_id = raw.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
     firsts = with_id.groupBy(*cols).agg(F.min("_id").alias("_first"))
-    winners = cleaning.survivors(raw, table).select(*[F.col(c).alias(f"_w{i}") for i, c in enumerate(cols)])
+    winners = cleaning.survivors(with_id.drop("_id"), table).select(*[F.col(c).alias(f"_w{i}") for i, c in enumerate(cols)])
     cond = [F.col(c).eqNullSafe(F.col(f"_w{i}")) for i, c in enumerate(cols)]
     kept_ids = firsts.join(winners, cond).select(F.col("_first").alias("_kept"))
     joined = with_id.join(kept_ids, F.col("_id") == F.col("_kept"), "left")
