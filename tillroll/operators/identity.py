@@ -2,13 +2,9 @@
 
 Two shoppers are linked when their clean e-mails are equal and non-empty,
 or when both name and city are present, non-empty and equal after Unicode
-lower-casing. Rather than pairing the members of a key with each other, the
-graph is kept bipartite (shopper - key) and labels are propagated: every key
-takes the smallest label of its members, every shopper the smallest label
-of its keys and then the label of its label, until nothing changes. Each
-step is partial aggregates and joins, so a key shared by a third of all
-shoppers is combined map-side, and the labels are checkpointed every round
-to keep the plan short.
+lower-casing. The members of a key are never paired with each other: each is
+linked to the key's smallest member, which a partial aggregate finds, so a
+key shared by a third of all shoppers costs no more than any other.
 """
 
 from __future__ import annotations
@@ -16,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import ensure_checkpoint_dir
+from tillroll.operators.components import connected_components
+from tillroll.session import stored
 
 KEY = ["_kind", "_k1", "_k2"]
-MAX_ROUNDS = 100
 
 
 def link_keys(users: DataFrame) -> DataFrame:
@@ -34,45 +30,13 @@ def link_keys(users: DataFrame) -> DataFrame:
     return email.unionByName(person)
 
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Each shopper also takes the label of its label (pointer jumping).
-
-    A label is always the id of a shopper in the same identity, so this
-    keeps every label inside its identity while letting it travel many
-    hops per round: a long chain of linked shoppers settles in a number of
-    rounds that grows with the logarithm of its length, not the length.
-    The distinct labels are looked up first, so a label shared by very many
-    shoppers is one row in that lookup.
-    """
-    targets = labels.select(F.col("label").alias("_target")).distinct()
-    lookup = targets.join(labels, F.col("_target") == F.col("user_id")).select(
-        "_target", F.col("label").alias("_further")
-    )
-    return labels.join(lookup, F.col("label") == F.col("_target"), "left").select(
-        "user_id", F.least("label", F.coalesce("_further", "label")).alias("label")
-    )
-
-
-def shopper_identities(users: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def shopper_identities(users: DataFrame) -> DataFrame:
     """user_id, identity_id (smallest id of its identity) and identity_size."""
-    spark = users.sparkSession
-    ensure_checkpoint_dir(spark)
-    members = link_keys(users).checkpoint(eager=True)
-    labels = users.select("user_id", F.col("user_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_label = members.join(labels, "user_id").groupBy(*KEY).agg(F.min("label").alias("_kl"))
-        offered = members.join(key_label, KEY).groupBy("user_id").agg(F.min("_kl").alias("_offer"))
-        offered_labels = labels.join(offered, "user_id", "left").select(
-            "user_id", F.least("label", F.coalesce("_offer", "label")).alias("label")
-        )
-        updated = _jump(offered_labels).checkpoint(eager=True)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "user_id").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity labels did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("identity_size"))
-    return labels.join(sizes, "label").select("user_id", F.col("label").alias("identity_id"), "identity_size")
+    members = stored(link_keys(users), "identity-keys")
+    shared = members.groupBy(*KEY).agg(F.min("user_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    found = connected_components(members.join(shared, KEY).select("user_id", "_first"))
+    labels = users.select("user_id").join(found, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("identity_id")
+    )
+    sizes = labels.groupBy("identity_id").agg(F.count(F.lit(1)).alias("identity_size"))
+    return labels.join(sizes, "identity_id").select("user_id", "identity_id", "identity_size")

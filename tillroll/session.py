@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -49,3 +49,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write rows once to the shared folder and read them back.
+
+    This cuts the lineage, so a lost executor never repeats earlier work, and
+    gives the planner real sizes instead of estimates carried through joins.
+    The folder is removed when the session's JVM ends.
+    """
+    spark = df.sparkSession
+    location = new_work_dir(spark, label)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    df.write.option("compression", "zstd").parquet(location)
+    return spark.read.schema(df.schema).parquet(location)
