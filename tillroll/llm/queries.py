@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.curve_neighbours import nearest_by_cosine
 from tillroll.llm.licence_scan import scan_licences
+from tillroll.llm.line_chunks import remove_repeated_chunks
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.quality import held_out, learn_quality, quality_score
 from tillroll.llm.sentence_pieces import encode_and_decode
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.threshold_search import exact_top_products
@@ -62,6 +64,14 @@ def piece_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score and decision for each document, learned outside the held-out fold."""
+    docs = table(spark, folder, "documents")
+    score = quality_score(F.col("text"), learn_quality(docs, table(spark, folder, "labels")))
+    scored = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
@@ -73,6 +83,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_by_cosine(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the runs of lines that an earlier document has."""
+    return remove_repeated_chunks(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = near_duplicate_groups(table(spark, folder, "documents"), shingle_words=3, bits=2)
