@@ -18,6 +18,7 @@ from tillroll.llm.licence_scan import scan_licences
 from tillroll.llm.line_chunks import remove_repeated_chunks
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import held_out, learn_quality, quality_score
+from tillroll.llm.repeated_bytes import remove_repeated_bytes
 from tillroll.llm.sentence_pieces import encode_and_decode
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.threshold_search import exact_top_products
@@ -72,6 +73,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def repeats_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents have."""
+    cut = remove_repeated_bytes(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = pack_documents(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2)
