@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.context_mixing import score_documents
 from tillroll.llm.curve_neighbours import nearest_by_cosine
 from tillroll.llm.licence_scan import scan_licences
 from tillroll.llm.line_chunks import remove_repeated_chunks
@@ -90,6 +91,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_by_cosine(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document under the context-mixing model and a unigram base."""
+    return score_documents(table(spark, folder, "documents"))
+
+
 def lines_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without the runs of lines that an earlier document has."""
     return remove_repeated_chunks(table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")

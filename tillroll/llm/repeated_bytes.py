@@ -201,7 +201,8 @@ def _cut(batches):
     """Texts without their removed ranges, and what was removed."""
     for batch in batches:
         rows = []
-        for doc_id, text, gone in zip(batch["doc_id"].to_pylist(), batch["text"], batch["gone"].to_pylist(), strict=True):
+        keys = zip(*(batch[x].to_pylist() for x in KEY), strict=True)
+        for key, text, gone in zip(keys, batch["text"], batch["gone"].to_pylist(), strict=True):
             text, at, kept, spans = text.as_py(), 0, [], []
             for start, end in sorted((x["start"], x["end"]) for x in gone or ()):
                 if spans and start <= spans[-1][1]:
@@ -212,16 +213,17 @@ def _cut(batches):
                 kept.append(text[at:start])
                 at = end
             kept.append(text[at:])
-            rows.append((doc_id, b"".join(kept), len(text), sum(b - a for a, b in spans), len(spans)))
-        types = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"]
+            rows.append((*key, b"".join(kept), len(text), sum(b - a for a, b in spans), len(spans)))
+        types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        names = [*KEY, "kept", "n_bytes", "n_removed", "n_spans"]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types, strict=True)], names)
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the bytes ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans``.
+    """The bytes ``kept`` of each document, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
+    Rows are named by ``doc_id`` and ``text_id``, the hash of the whole text.
     A byte goes if a string of 50 bytes over it also starts in a document with
     a smaller ``doc_id``. Strings are judged on the input, so the order of
     removal does not matter. Null texts count as empty. Rows without a
@@ -256,7 +258,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         *KEY, first.alias("start"), (first + F.col("windows") + (MATCH - 1)).alias("end")
     )
     gone = repeats.unionByName(copies).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    nameless = texts.where(F.col("doc_id").isNull()).select("doc_id", "text", F.lit(None).cast(gone.schema["gone"].dataType).alias("gone"))
-    return named.join(gone, KEY, "left").select("doc_id", "text", "gone").unionByName(nameless).mapInArrow(
-        _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
+    nameless = texts.where(F.col("doc_id").isNull()).select(*KEY, "text", F.lit(None).cast(gone.schema["gone"].dataType).alias("gone"))
+    return named.join(gone, KEY, "left").select(*KEY, "text", "gone").unionByName(nameless).mapInArrow(
+        _cut, "doc_id long, text_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
