@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+CLEAN_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -56,11 +57,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, so a lost executor never repeats earlier work, and
     gives the planner real sizes instead of estimates carried through joins.
-    The folder is removed when the session's JVM ends.
+    The shuffle files of the write go as soon as it is done, the folder when
+    the session's JVM ends.
     """
     spark = df.sparkSession
     location = new_work_dir(spark, label)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
-    df.write.option("compression", "zstd").parquet(location)
+    before = spark.conf.get(CLEAN_SHUFFLES_KEY)
+    spark.conf.set(CLEAN_SHUFFLES_KEY, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(location)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES_KEY, before)
     return spark.read.schema(df.schema).parquet(location)
