@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ GATHERED_BYTES = 1 << 24
 #: Bytes of segments in one suffix array.
 SHARD_BYTES = 1 << 22
 ROWS_AT_ONCE = 20_000
+CODE_BYTES = 5
 KEY = ["doc_id", "text_id"]
 
 
@@ -44,19 +46,33 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes = sum(words[i * 8 : i * 8 + grams] * mixer for i, mixer in enumerate(MIXERS))
         hashes ^= hashes >> np.uint64(32)
         hashes *= MIXERS[0]
-        hashes ^= hashes >> np.uint64(29)
         # The least hash and, of equal ones, the leftmost; found by doubling the window.
         least, width, window = hashes & ~POSITION | np.arange(grams, dtype=np.uint64), 1, MATCH - GRAM + 1
         while width * 2 <= window:
             least, width = np.minimum(least[:-width], least[width:]), width * 2
         if width < window:
             least = np.minimum(least[: width - window], least[window - width :])
-        place = (least & POSITION).astype(np.int64)
-        first = np.concatenate([[0], np.flatnonzero(np.diff(place)) + 1])
-        found.append((hashes[place[first]], base + first, base + np.append(first[1:], len(place))))
+        first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+        own = hashes[(least[first] & POSITION).astype(np.int64)]
+        found.append((own ^ own >> np.uint64(29), base + first, base + np.append(first[1:], len(least))))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _codes(hashes: np.ndarray) -> np.ndarray:
+    """The upper 40 bits of anchor hashes; the lower ones deal them to parts."""
+    return (hashes >> np.uint64(24)).view(np.int64)
+
+
+def _packed(codes: np.ndarray) -> bytes:
+    return np.ascontiguousarray(codes).view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+
+
+def _unpacked(codes: bytes) -> np.ndarray:
+    wide = np.zeros((len(codes) // CODE_BYTES, 8), np.uint8)
+    wide[:, :CODE_BYTES] = np.frombuffer(codes, np.uint8).reshape(-1, CODE_BYTES)
+    return wide.view(np.int64).ravel()
+
+
 def _deal(parts: int):
     """Rows of anchors by part, each naming the texts that have them.
 
@@ -71,7 +87,7 @@ def _deal(parts: int):
         for i in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[i], bounds[i + 1])
             names, counts = np.unique(texts[own], return_counts=True)
-            yield int(i), known, names.tobytes(), counts.astype(np.uint32).tobytes(), hashes[own].tobytes()
+            yield int(i), known, names.tobytes(), counts.astype(np.uint32).tobytes(), _packed(_codes(hashes[own]))
 
     def deal(batches):
         for ids, texts in slices(batches, GATHERED_BYTES):
@@ -83,7 +99,7 @@ def _deal(parts: int):
             other = new | np.append(True, names[1:] != names[:-1])[: len(hashes)]
             hashes, names, new = hashes[other], names[other], new[other]
             shared = ~new | ~np.append(new[1:], True)[: len(new)]
-            out = [*rows((hashes[new] % np.uint64(parts)).astype(np.int64), False, names[new], hashes[new])]
+            out = [*rows(((hashes[new] & POSITION) % np.uint64(parts)).astype(np.int64), False, names[new], hashes[new])]
             out += rows(names[shared] % parts, True, names[shared], hashes[shared])
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], ["part", "known", "texts", "counts", "anchors"])
@@ -96,7 +112,7 @@ def _shared(batches):
     known, texts, hashes = [], [], []
     for batch in batches:
         for row in batch.to_pylist():
-            own = np.frombuffer(row["anchors"], np.int64)
+            own = _unpacked(row["anchors"])
             hashes.append(own)
             texts.append(np.repeat(np.frombuffer(row["texts"], np.int64), np.frombuffer(row["counts"], np.uint32)))
             known.append(np.full(len(own), row["known"]))
@@ -127,10 +143,11 @@ def _segments(batches):
         for key, text, wanted in zip(keys, batch["text"], batch["anchors"], strict=True):
             text = text.as_py()
             hashes, first, end = anchors(text)
-            hit = np.isin(hashes.view(np.int64), wanted.values.to_numpy())
-            hashes, first, end = hashes[hit].view(np.int64), first[hit], end[hit]
+            codes = _codes(hashes)
+            hit = np.isin(codes, wanted.values.to_numpy())
+            codes, first, end = codes[hit], first[hit], end[hit]
             pieces = [text[a : b + MATCH - 1] for a, b in zip(first.tolist(), end.tolist(), strict=True)]
-            held.append((*(np.full(len(first), x, np.int64) for x in key), first, hashes, pieces))
+            held.append((*(np.full(len(first), x, np.int64) for x in key), first, codes, pieces))
             rows += len(first)
             if rows > ROWS_AT_ONCE:
                 yield gathered(held)
@@ -170,7 +187,17 @@ def _holders(batches):
 
     def solve(held):
         table = pa.Table.from_batches(held).combine_chunks()
-        owner, offset, windows, holder = first_holders(table["segment"].to_pylist(), table["first_doc"].to_numpy())
+        new = np.append(True, np.diff(table["anchor"].to_numpy()) != 0)
+        # The only segment of an anchor has no equal windows elsewhere.
+        lone = new & np.append(new[1:], True)
+        alone, several = np.flatnonzero(lone), np.flatnonzero(~lone)
+        documents, segments = table["first_doc"].to_numpy(), table["segment"].take(pa.array(several)).to_pylist()
+        sizes = pc.binary_length(table["segment"].take(pa.array(alone))).to_numpy() - (MATCH - 1)
+        found = [(alone, np.zeros_like(alone), sizes.astype(np.int64), documents[alone])]
+        if len(several):
+            owner, *rest = first_holders(segments, documents[several])
+            found.append((several[owner], *rest))
+        owner, offset, windows, holder = (np.concatenate(x) for x in zip(*found, strict=True))
         own = table.select(["anchor", "segment_id"]).take(pa.array(owner))
         columns = [*(x.combine_chunks() for x in own.columns), pa.array(offset), pa.array(windows), pa.array(holder)]
         return pa.RecordBatch.from_arrays(columns, ["anchor", "segment_id", "offset", "windows", "holder"])
@@ -243,18 +270,17 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     searched = named.select(F.col("text_id").alias("doc_id"), "text").mapInArrow(_deal(parts), "part long, known boolean, texts binary, counts binary, anchors binary")
     shared = searched.repartition(parts, "part").mapInArrow(_shared, "text_id long, anchor long")
     originals = members.where("doc_id = first_doc").select(*KEY).distinct()
-    wanted = shared.groupBy("text_id").agg(F.collect_set("anchor").alias("anchors")).join(originals, "text_id")
+    wanted = stored(shared.groupBy("text_id").agg(F.collect_set("anchor").alias("anchors")).join(originals, "text_id"), "shared-anchors")
     segments = named.join(wanted, KEY).select(*KEY, "text", "anchors").mapInArrow(
         _segments, "doc_id long, text_id long, start long, anchor long, segment binary"
     )
-    segments = segments.withColumn("segment_id", F.xxhash64("segment"))
+    segment_id = F.xxhash64("segment").alias("segment_id")
 
-    distinct = segments.groupBy("anchor", "segment_id", "segment").agg(F.min("doc_id").alias("first_doc"))
-    holders = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _holders, "anchor long, segment_id long, offset long, windows long, holder long"
-    )
+    distinct = segments.groupBy("anchor", "segment").agg(F.min("doc_id").alias("first_doc"))
+    sorted_ = distinct.repartition("anchor").select("anchor", segment_id, "segment", "first_doc").sortWithinPartitions("anchor")
+    holders = stored(sorted_.mapInArrow(_holders, "anchor long, segment_id long, offset long, windows long, holder long"), "holders")
     first = F.col("start") + F.col("offset")
-    repeats = segments.drop("segment").join(holders, ["anchor", "segment_id"]).where("holder < doc_id").select(
+    repeats = segments.select(*KEY, "start", "anchor", segment_id).join(holders, ["anchor", "segment_id"]).where("holder < doc_id").select(
         *KEY, first.alias("start"), (first + F.col("windows") + (MATCH - 1)).alias("end")
     )
     gone = repeats.unionByName(copies).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
