@@ -29,8 +29,8 @@ POSITION = np.uint64((1 << 24) - 1)
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 #: Bytes of text whose anchors are gathered before they are dealt out.
 GATHERED_BYTES = 1 << 24
-#: Bytes of segments in one suffix array.
-SHARD_BYTES = 1 << 22
+#: Bytes of segments in one suffix array; small ones stay in a core's cache.
+SHARD_BYTES = 1 << 18
 ROWS_AT_ONCE = 20_000
 CODE_BYTES = 5
 KEY = ["doc_id", "text_id"]
@@ -91,9 +91,10 @@ def _deal(parts: int):
 
     def deal(batches):
         for ids, texts in slices(batches, GATHERED_BYTES):
+            ids, texts = zip(*sorted(zip(ids, texts, strict=True), key=lambda x: x[0]), strict=True)
             own = [np.unique(anchors(text)[0]) for text in texts]
             hashes, names = np.concatenate(own), np.repeat(np.array(ids, np.int64), list(map(len, own)))
-            order = np.lexsort((names, hashes))
+            order = np.argsort(hashes, kind="stable")  # the texts of one anchor stay in order
             hashes, names = hashes[order], names[order]
             new = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
             other = new | np.append(True, names[1:] != names[:-1])[: len(hashes)]
@@ -144,7 +145,8 @@ def _segments(batches):
             text = text.as_py()
             hashes, first, end = anchors(text)
             codes = _codes(hashes)
-            hit = np.isin(codes, wanted.values.to_numpy())
+            wanted = np.sort(wanted.values.to_numpy())
+            hit = wanted[np.searchsorted(wanted[:-1], codes)] == codes
             codes, first, end = codes[hit], first[hit], end[hit]
             pieces = [text[a : b + MATCH - 1] for a, b in zip(first.tolist(), end.tolist(), strict=True)]
             held.append((*(np.full(len(first), x, np.int64) for x in key), first, codes, pieces))

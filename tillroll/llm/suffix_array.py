@@ -36,20 +36,23 @@ def _sort_leftmost(text: np.ndarray, smaller: np.ndarray, left: np.ndarray, dept
     names = np.zeros(len(left), np.int64)
     # Of equal characters, the one that starts an S-type suffix is larger.
     padded = np.concatenate([text.astype(np.int64) * 2 + smaller + 1, np.zeros(int(lengths.max()) + 8, np.int64)])
-    # Substrings are named by three characters at a time; one that has ended adds nothing more.
-    for start in range(0, min(depth, int(lengths.max())), 3):
+    # Substrings are named by a few characters at a time; one that has ended adds nothing more.
+    width = 4 if len(left) < 1 << 23 else 3
+    for start in range(0, min(depth, int(lengths.max())), width):
         open_ = np.flatnonzero(lengths > start)
         word = np.zeros(len(left), np.int64)
-        for i in range(start, start + 3):
+        for i in range(start, start + width):
             within = open_[lengths[open_] > i]
-            word[within] |= padded[left[within] + i] << (10 * (2 - i + start))
-        names = _ranks(names << 30 | word)
+            word[within] |= padded[left[within] + i] << (10 * (width - 1 - i + start))
+        names = _ranks(names << (10 * width) | word)
     covered = 1
     while covered * 2 < depth and names.max() < len(left) - 1:
         behind = np.zeros_like(names)
         behind[:-covered] = names[covered:] + 1
-        names = _ranks(names * (len(left) + 1) + behind)
-        covered *= 2
+        finer = _ranks(names * (len(left) + 1) + behind)
+        if finer.max() == names.max():
+            break  # a step that tells no more apart is followed by no other that does
+        names, covered = finer, covered * 2
     return left[np.argsort(names, kind="stable")]
 
 
