@@ -30,7 +30,7 @@ from tillroll.session import stored
 #: Closes every document; no word holds white space.
 END = b"\n"
 #: At most this many frequent words are known to every task; the others are joined.
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 17
 CLASS_BITS = 7
 CLASSES = 1 << CLASS_BITS
 CONTEXTS = 3
@@ -69,8 +69,8 @@ def _node_logits(leaves: np.ndarray, prior: float) -> np.ndarray:
     """Per row of class counts, the logit of a one at every node of the class tree."""
     below = np.zeros((len(leaves), CLASSES + 1))
     np.cumsum(leaves, axis=1, out=below[:, 1:])
-    low, middle, high = (below[:, x] for x in NODE_BOUNDS)
-    return np.log((high - middle + prior) / (middle - low + prior)).astype(np.float32)
+    low, middle, high = NODE_BOUNDS
+    return np.log((below[:, high] - below[:, middle] + prior) / (below[:, middle] - below[:, low] + prior)).astype(np.float32)
 
 
 def _spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -173,7 +173,7 @@ class MixingModel:
         rare = np.maximum(total - known, 0) + 1
         within = np.log10(vocabulary.counts / (known + rare)[vocabulary.classes[:-1]])
         spelling = Spelling.from_counts(spelled)
-        logits = _node_logits(leaves.reshape(-1, CLASSES), 0.4)
+        logits = np.stack([_node_logits(x, 0.4) for x in leaves])
         return cls(vocabulary, logits.ravel(), within, np.log10(rare / (known + rare)), spelling)
 
     def log10(self, places: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> float:
@@ -206,7 +206,10 @@ def repeats(words: list[bytes]) -> tuple[Counter, float]:
     The chance that the next one repeats an earlier one follows how often that
     has happened so far; the earlier one is then drawn from those before it.
     """
-    seen: Counter = Counter()
+    seen = Counter(words)
+    if len(seen) == len(words):
+        return seen, (math.lgamma(len(words) + 0.5) - math.lgamma(0.5) - math.lgamma(len(words) + 1)) / math.log(10)
+    seen.clear()
     again, chance = 0, 1.0
     score = 0.0
     for before, word in enumerate(words):
@@ -247,10 +250,10 @@ def _summed(rows: DataFrame, size: int) -> np.ndarray:
         if parts:
             yield pa.RecordBatch.from_pydict({"part": pa.array(list(parts), pa.int32()), "counts": [x.tobytes() for x in parts.values()]})
 
-    out = np.zeros(size, np.uint64)
+    out = np.zeros(size, np.uint32)
     for part, counts in rows.repartition("part").mapInArrow(add, "part int, counts binary").toLocalIterator():
-        own = np.frombuffer(counts, np.uint64)
-        out[part * len(own) : (part + 1) * len(own)] = own
+        own = np.frombuffer(counts, np.uint64)  # smoothed logits need no larger counts
+        out[part * len(own) : (part + 1) * len(own)] = np.minimum(own, np.iinfo(np.uint32).max)
     return out
 
 
@@ -290,7 +293,9 @@ def learn_mixing(training: DataFrame, counts: DataFrame) -> MixingModel:
 
     schema = "part int, counts binary"
     contexts = _summed(training.mapInArrow(count_contexts, schema), CONTEXTS * CLASSES << CONTEXT_BITS)
-    return MixingModel.from_counts(vocabulary, contexts, _summed(counts.select("word").mapInArrow(count_spelling, schema), SPELLING_COUNTS))
+    shared.destroy()
+    spelled = _summed(counts.select("word").mapInArrow(count_spelling, schema), SPELLING_COUNTS)
+    return MixingModel.from_counts(vocabulary, contexts, spelled)
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -306,7 +311,11 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     training = texts.where(~held_out(F.col("doc_id"), folds))
     counts = stored(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = docs.sparkSession.sparkContext.broadcast(learn_mixing(training, counts))
+    learned = learn_mixing(training, counts)
+    # Rare words of the training documents, by how often they stand there.
+    mass = max(1, total - int(learned.vocabulary.counts.sum()))
+    model = docs.sparkSession.sparkContext.broadcast(learned)
+    del learned
 
     def read_and_score(batches):
         vocabulary = model.value.vocabulary
@@ -331,7 +340,6 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         "scored",
     )
     # Even odds that a rare word is one training has or is spelled anew.
-    mass = counts.where(F.col("n") < int(model.value.vocabulary.counts.min(initial=1 << 48))).agg(F.sum("n")).first()[0] or 1
     word_score = F.when(F.col("n").isNull(), F.col("spelled")).otherwise(F.log10(F.col("n") / mass + F.pow(F.lit(10.0), "spelled"))) - math.log10(2)
     found = scored.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNull(), 0).otherwise(F.col("times"))).alias("n_rare"),
