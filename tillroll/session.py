@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +72,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     finally:
         spark.conf.set(CLEAN_SHUFFLES_KEY, before)
     return spark.read.schema(df.schema).parquet(location)
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Python workers of a local session find this package whatever folder it was started in."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
