@@ -31,6 +31,8 @@ DIMENSIONS = 4
 BITS = 12
 #: White space, or a place between a letter and the sentence mark after it; no token crosses either.
 CUT = re.compile(r"[ \n]|(?<=[a-zA-Z])(?=[.,](?:[ \n]|$))")
+#: Where lower-casing ASCII letters first could change a token: special tokens, and letters that may combine with what follows.
+CASED = re.compile(r"<\||[A-Z][^\x00-\u02ff]")
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -46,6 +48,12 @@ def _table(tokenizer: str) -> ChunkTable:
     return ChunkTable(encode)
 
 
+def chunks_of(text: bytes) -> list[str]:
+    """The text's chunks; the tokenizer ignores case, so ASCII letters are lower-cased for fewer distinct ones."""
+    plain = text.decode()
+    return CUT.split(plain if CASED.search(plain) else text.lower().decode())
+
+
 def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     """Hilbert keys of documents given as token ids."""
     axes = np.random.default_rng(0).normal(size=(BUCKETS, DIMENSIONS))
@@ -62,7 +70,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encode(batches):
         table = _table(tokenizer.value)
         for doc_ids, texts in slices(batches):
-            packed = [ids + end for ids in table.join([CUT.split(text.decode()) for text in texts])]
+            packed = [ids + end for ids in table.join(list(map(chunks_of, texts)))]
             keys = [curve_keys([np.frombuffer(ids, "<u4") for ids in packed[i : i + 64]]) for i in range(0, len(packed), 64)]
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array(doc_ids, pa.int64()), "ids": packed, "key": np.concatenate(keys)})
 

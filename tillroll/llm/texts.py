@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import let_workers_import
+
 SLICE_BYTES = 1 << 20
 
 
@@ -16,6 +18,7 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
 
     Every other column is left out, so its name cannot clash with results.
     """
+    let_workers_import(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
 

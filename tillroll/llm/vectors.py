@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import let_workers_import
+
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that a search can compare.
@@ -16,6 +18,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     length of the table. Of rows that share an id, the smallest vector counts.
     Other columns are ignored.
     """
+    let_workers_import(vectors.sparkSession)
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     whole = (
         vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite)
