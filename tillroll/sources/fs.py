@@ -59,3 +59,9 @@ def has_data_files(spark: SparkSession, location: str) -> bool:
         if not any(part.startswith(("_", ".")) for part in rel.split("/") if part and "=" not in part):
             return True
     return False
+
+
+def children(spark: SparkSession, location: str) -> list[str]:
+    """Names of the files and folders directly under ``location``; none if it is missing."""
+    path, fs = _path_and_fs(spark, location)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import parse_timestamp_text
 from tillroll.operators import cleaning, model, sales
 from tillroll.sources import fs
+from tillroll.sources.versions import VersionedTable
 from tillroll.streaming.order_state import OrderStateTable
 
 DAILY_SCHEMA = (
@@ -40,36 +41,17 @@ class DailySalesRefresher:
         self.folder = folder.rstrip("/")
         self.items, self.products, self.users = items, products, users
         self.state = OrderStateTable(spark, f"{self.folder}/current_orders")
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.folder}/daily/version={version:08d}"
-
-    def latest_version(self) -> int | None:
-        base = f"{self.folder}/daily"
-        if not fs.exists(self.spark, base):
-            return None
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(base)
-        hfs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        done = [
-            int(st.getPath().getName().split("=", 1)[1])
-            for st in hfs.listStatus(path)
-            if st.getPath().getName().startswith("version=") and fs.has_success_marker(self.spark, str(st.getPath()))
-        ]
-        return max(done) if done else None
+        self.daily = VersionedTable(spark, f"{self.folder}/daily", DAILY_SCHEMA)
 
     def read(self) -> DataFrame:
         """The newest complete version of the daily table."""
-        version = self.latest_version()
-        if version is None:
-            return self.spark.createDataFrame([], DAILY_SCHEMA)
-        return self.spark.read.schema(DAILY_SCHEMA).parquet(self._version_path(version))
+        return self.daily.read()
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Apply one batch of raw order versions as daily-table ``version``.
 
-        Rerunning a version rewrites it from the same inputs, so a replayed
-        batch changes nothing.
+        A version is computed from the one before it, so a replayed batch
+        changes nothing.
         """
         clean_batch = cleaning.valid_rows(batch, "shop_orders")
         ids = clean_batch.select("order_id").distinct()
@@ -85,8 +67,8 @@ class DailySalesRefresher:
         affected = current.withColumn("sales_date", F.to_date("order_date")).join(touched, "sales_date", "left_semi")
         details = model.order_details(self.items, affected.drop("sales_date"), self.products, self.users)
         fresh = sales.daily_category_sales(details)
-        previous = self.read().join(touched, "sales_date", "left_anti")
-        previous.unionByName(fresh).write.mode("overwrite").parquet(self._version_path(version))
+        previous = self.daily.read(below=version).join(touched, "sales_date", "left_anti")
+        self.daily.publish(previous.unionByName(fresh), version)
 
 
 def refresh_in_batches(
@@ -101,7 +83,7 @@ def refresh_in_batches(
     micros = shop_orders.withColumn("_us", F.unix_micros("updated_at"))
     cuts = micros.approxQuantile("_us", probs, 0.001)
     edges = [None, *cuts, None]
-    start = (refresher.latest_version() or 0) + 1
+    start = (refresher.daily.latest() or 0) + 1
     for i in range(batches):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)

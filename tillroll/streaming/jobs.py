@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import exact_sum, parse_timestamp_text, round_amount, trim_spaces
 from tillroll.operators.cleaning import keep_first
 from tillroll.sources import fs
+from tillroll.sources.versions import VersionedTable
 from tillroll.sources.tables import RAW_SCHEMAS
 from tillroll.streaming.order_state import OrderStateTable
 
@@ -172,18 +173,23 @@ def hourly_order_totals(current: DataFrame) -> DataFrame:
     )
 
 
+def hourly_orders_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The table that :func:`stream_hourly_orders` keeps under ``folder``, one version per batch."""
+    return VersionedTable(spark, f"{folder.rstrip('/')}/hourly", "order_hour timestamp, orders bigint, amount double")
+
+
 def stream_hourly_orders(spark: SparkSession, source_folder: str, folder: str, checkpoint: str) -> None:
     """Keep orders and amount per order hour current as order versions arrive.
 
     Versions without a buyer are skipped, as in the clean orders. Each batch
     first records the hours its orders occupied before and after the batch
     (so a replay still knows the old hours), upserts the current-order
-    table, then recomputes just those hours and writes them as partitions of
-    the hourly table, removing hours left without orders.
+    table, then recomputes just those hours and publishes the next
+    version of the hourly table, without hours left without orders.
     """
     folder = folder.rstrip("/")
     state = OrderStateTable(spark, f"{folder}/current_orders")
-    hours_path = f"{folder}/hourly"
+    hourly = hourly_orders_table(spark, folder)
 
     def hour_of(df: DataFrame) -> DataFrame:
         return df.select(F.date_trunc("hour", parse_timestamp_text("order_date")).alias("order_hour")).where(
@@ -201,10 +207,8 @@ def stream_hourly_orders(spark: SparkSession, source_folder: str, folder: str, c
         touched.write.mode("overwrite").parquet(touched_path)
         state.upsert(batch)
         fresh = hourly_order_totals(state.read()).join(touched, "order_hour", "left_semi")
-        kept = spark.createDataFrame([], "order_hour timestamp, orders bigint, amount double")
-        if fs.has_data_files(spark, hours_path):
-            kept = spark.read.parquet(hours_path).join(touched, "order_hour", "left_anti")
-        kept.unionByName(fresh).checkpoint(eager=True).write.mode("overwrite").parquet(hours_path)
+        kept = hourly.read(below=batch_id).join(touched, "order_hour", "left_anti")
+        hourly.publish(kept.unionByName(fresh), batch_id)
 
     stream = read_stream(spark, source_folder, "shop_orders")
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)

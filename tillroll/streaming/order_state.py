@@ -1,27 +1,23 @@
 """The current-order table: one row per order_id, its newest exported version.
 
-The table is stored as Parquet partitioned into hash buckets of order_id.
-An upsert reads only the buckets a batch touches, keeps the version with the
-greatest updated_at per order, and overwrites just those buckets (dynamic
-partition overwrite). Keeping the newest version is idempotent and
-order-independent, so replaying a batch, or applying batches in any order
-or split, gives the same table.
+A batch appends its own newest versions and never touches rows stored
+before, so its cost follows the batch, not the table, and a stop part-way
+loses nothing. Reading keeps the version with the greatest updated_at per
+order; replaying a batch, or applying batches in any order or split, gives
+the same table. Orders rarely have several versions, so the stored rows stay
+close to one per order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.operators.cleaning import keep_first
-from tillroll.session import ensure_checkpoint_dir
 from tillroll.sources import fs
 from tillroll.sources.tables import RAW_SCHEMAS
 
 ORDER_COLUMNS = [f.name for f in RAW_SCHEMAS["shop_orders"].fields]
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 16
 
 
 def newest_versions(df: DataFrame) -> DataFrame:
@@ -30,51 +26,21 @@ def newest_versions(df: DataFrame) -> DataFrame:
 
 
 class OrderStateTable:
-    """A bucketed Parquet table of current order versions at ``path``."""
+    """An append-only Parquet table of order versions at ``path``, read as current orders."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
 
     def read(self) -> DataFrame:
-        """The current table (empty before the first upsert)."""
+        """The current orders (none before the first upsert)."""
         if not fs.has_data_files(self.spark, self.path):
             return self.spark.createDataFrame([], RAW_SCHEMAS["shop_orders"])
-        return self.spark.read.schema(self._schema()).parquet(self.path).select(*ORDER_COLUMNS)
-
-    def _schema(self) -> T.StructType:
-        return T.StructType([*RAW_SCHEMAS["shop_orders"].fields, T.StructField(BUCKET, T.IntegerType())])
+        return newest_versions(self.spark.read.schema(RAW_SCHEMAS["shop_orders"]).parquet(self.path))
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch`` (rows shaped like shop_orders) into the table."""
-        ensure_checkpoint_dir(self.spark)
-        incoming = batch.select(*ORDER_COLUMNS).withColumn(BUCKET, self._bucket())
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        if fs.has_data_files(self.spark, self.path):
-            stored = self.spark.read.schema(self._schema()).parquet(self.path).where(F.col(BUCKET).isin(touched))
-            merged_input = stored.unionByName(incoming)
-        else:
-            merged_input = incoming
-        merged = newest_versions(merged_input)
-        # The merge reads the buckets it is about to replace, so its result is
-        # materialised in the checkpoint folder before the overwrite.
-        merged = merged.checkpoint(eager=True)
-        # Rebalancing by bucket lets adaptive execution split a large bucket
-        # over several writing tasks and merge small ones, instead of one
-        # task writing each whole bucket.
-        (
-            merged.hint("rebalance", BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        newest_versions(batch.select(*ORDER_COLUMNS)).write.mode("append").parquet(self.path)
 
 
 def apply_in_batches(table: OrderStateTable, versions: DataFrame, batches: int = 4) -> None:
