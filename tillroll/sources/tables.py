@@ -84,13 +84,26 @@ def raw_location(spark: SparkSession, base: str, name: str) -> str:
     raise FileNotFoundError(f"raw table {name!r} not found under {base}")
 
 
+def check_columns(spark: SparkSession, location: str, name: str) -> None:
+    """Fail if the export at ``location`` cannot be read or lacks a declared column."""
+    own = set(spark.read.parquet(location).columns)
+    lacking = [c for c in RAW_SCHEMAS[name].names if c not in own]
+    if lacking:
+        raise ValueError(f"raw table {name!r} at {location} has no column {', '.join(lacking)}")
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One raw table, read as Parquet with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_location(spark, base, name))
+    location = raw_location(spark, base, name)
+    check_columns(spark, location, name)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(location)
 
 
 def check_raw_inputs(spark: SparkSession, base: str, names=RAW_TABLES) -> dict[str, str]:
-    """Locate every input before anything is written; fail if one is missing."""
+    """Locate and open every input before anything is written.
+
+    Fails if one is missing, unreadable or without a declared column.
+    """
     missing, found = [], {}
     for name in names:
         try:
@@ -99,6 +112,8 @@ def check_raw_inputs(spark: SparkSession, base: str, names=RAW_TABLES) -> dict[s
             missing.append(name)
     if missing:
         raise FileNotFoundError(f"missing raw exports under {base}: {', '.join(missing)}")
+    for name, location in found.items():
+        check_columns(spark, location, name)
     return found
 
 
