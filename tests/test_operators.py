@@ -267,7 +267,7 @@ def test_identity_resolution_settles_a_long_chain_in_few_rounds(spark):
         link = (pos + 1) // 2
         rows.append((uid, f"n{link}", email, f"c{link}"))
     users = spark.createDataFrame(rows, "user_id long, name string, email string, city string")
-    got = {r.user_id: (r.identity_id, r.identity_size) for r in identity.shopper_identities(users, max_rounds=20).collect()}
+    got = {r.user_id: (r.identity_id, r.identity_size) for r in identity.shopper_identities(users).collect()}
     assert got == _union_find_groups(rows)
     assert set(got.values()) == {(1, n)}
 
@@ -297,3 +297,32 @@ def test_tag_rows_keeps_one_copy_of_a_large_group_of_repeats(spark):
     }
     kept = {tuple(r) for r in tagged.where("reason = 'kept'").drop("reason").collect()}
     assert kept == {tuple(r) for r in cleaning.survivors(raw, "shoppers").collect()}
+
+
+def test_components_settle_on_hard_chains(spark):
+    from tillroll.operators.components import connected_components
+
+    rng = random.Random(11)
+    shuffled = list(range(10, 1010))
+    rng.shuffle(shuffled)
+    # The two smallest nodes lie far apart on the first chain; the second visits its nodes in random order.
+    first = [2000, *range(2500, 3000), 2001, *range(3000, 3500)]
+    edges = [(a, b) for chain in (first, shuffled) for a, b in itertools.pairwise(chain)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame([*edges, (7, 7), (None, 5)], "a long, b long")).collect()}
+    assert got == {x: min(chain) for chain in (first, shuffled) for x in chain}
+
+
+def test_product_with_only_unrated_reviews_has_no_low_share(spark):
+    from tillroll.operators.reviews import product_review_summary
+
+    rows = [(1, "a", "c", 4.0, None), (2, "b", "c", 4.0, 1.0), (2, "b", "c", 4.0, 5.0)]
+    df = spark.createDataFrame(rows, "product_id long, product_name string, category string, product_rating double, review_rating double")
+    assert {r.product_id: r.low_share for r in product_review_summary(df).collect()} == {1: None, 2: 0.5}
+
+
+def test_event_funnel_reads_only_what_it_counts(spark, small_dir):
+    from tillroll.plans import batch
+
+    plan = batch.event_funnel(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert {x.split(":")[0] for x in read.split(",")} == {"event_id", "user_id", "event_type", "received_at"}

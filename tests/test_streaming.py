@@ -4,6 +4,7 @@ order, a stop and restart between files, and text that CSV finds awkward."""
 
 from __future__ import annotations
 
+import pytest
 from datetime import datetime, timedelta
 
 from tillroll.sources.csv import read_csv, write_csv
@@ -113,7 +114,7 @@ def test_order_state_keeps_newest_version_in_any_arrival_order(spark, tmp_path):
     for row in _versions():
         if row[0] not in newest or row[5] > newest[row[0]][5]:
             newest[row[0]] = row
-    table = OrderStateTable(spark, str(tmp_path / "orders"), buckets=4)
+    table = OrderStateTable(spark, str(tmp_path / "orders"))
     apply_in_batches(table, versions, 5)
     # Replaying every batch again changes nothing.
     apply_in_batches(table, versions, 3)
@@ -162,3 +163,45 @@ def test_csv_round_trip_keeps_timestamps(spark, tmp_path):
     back = read_csv(spark, path, RAW_SCHEMAS["shop_orders"]).orderBy("order_id").collect()
     assert [tuple(r) for r in back] == rows
     assert back[0].updated_at == datetime(2024, 1, 1, 3, 4, 5, 123456)
+
+
+def test_daily_sales_survive_a_replayed_batch_and_an_unfinished_version(spark, small_dir, tmp_path):
+    from tillroll.plans.shop import ShopTables
+    from tillroll.streaming.incremental import DailySalesRefresher
+
+    shop = ShopTables(spark, small_dir)
+    refresher = DailySalesRefresher(spark, str(tmp_path / "daily"), shop.items, shop.products, shop.users)
+    orders = shop.raw("shop_orders")
+    rows = lambda: sorted(map(str, refresher.read().collect()))
+    refresher.apply(orders.where("order_id % 2 = 0"), 1)
+    once = rows()
+    refresher.apply(orders.where("order_id % 2 = 0"), 1)
+    assert once and rows() == once
+    # A write that stopped leaves a version without its success marker.
+    (tmp_path / "daily" / "daily" / "version=00000002").mkdir()
+    assert rows() == once
+    refresher.apply(orders.where("order_id % 2 = 1"), 2)
+    assert len(rows()) > len(once)
+
+
+def test_landing_leaves_the_raw_zone_alone_when_an_export_is_bad(spark, small_dir, tmp_path):
+    import shutil
+    from pathlib import Path
+
+    from tillroll.sources.storage import land_raw
+    from tillroll.sources.tables import RAW_TABLES
+
+    source, zone = tmp_path / "exports", tmp_path / "raw"
+    source.mkdir()
+    for name in RAW_TABLES:
+        shutil.copyfile(Path(small_dir) / f"{name}.parquet", source / f"{name}.parquet")
+    # Deliberately corrupted for the test, then replaced by one with a renamed column.
+    (source / "user_events.parquet").write_bytes(b"not parquet")
+    with pytest.raises(Exception):
+        land_raw(spark, str(source), str(zone))
+    renamed = spark.read.parquet(f"{small_dir}/user_events.parquet").withColumnRenamed("event_type", "kind")
+    (source / "user_events.parquet").rename(source / "broken")
+    renamed.write.parquet(str(source / "user_events.parquet"))
+    with pytest.raises(ValueError, match="event_type"):
+        land_raw(spark, str(source), str(zone))
+    assert not zone.exists()

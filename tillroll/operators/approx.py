@@ -16,6 +16,8 @@ from tillroll.operators.events import timed
 # Relative standard deviation of the HyperLogLog++ estimates: one percent,
 # so a five-percent error bound is five standard deviations away.
 DISTINCT_RSD = 0.01
+# A viewer sketch grows to 2**14 registers, a relative standard error of about 0.8 %.
+VIEWER_SKETCH_LG_SIZE = 14
 # Accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -33,11 +35,14 @@ def views(events: DataFrame) -> DataFrame:
     return events.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
 
 
-def approx_distinct_viewers_per_product(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact views and estimated distinct viewers per product."""
+def approx_distinct_viewers_per_product(events: DataFrame, lg_size: int = VIEWER_SKETCH_LG_SIZE) -> DataFrame:
+    """Exact views and estimated distinct viewers per product.
+
+    Most products have few viewers; their sketches stay a few bytes small.
+    """
     return views(events).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("views"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).cast("double").alias("viewers_estimate"),
     )
 
 

@@ -61,6 +61,18 @@ def keep_first(
     return out.select(*df.columns)
 
 
+def keep_version(df: DataFrame, key: str, at: str, latest: bool = False) -> DataFrame:
+    """One row per ``key``: its earliest by ``at``, or its latest.
+
+    For tables whose rows with equal ``key`` and ``at`` are copies. Each column
+    is picked by itself, so columns that a query does not use are neither read
+    nor shuffled.
+    """
+    pick, bound = (F.max_by, F.max) if latest else (F.min_by, F.min)
+    columns = [(bound(at) if c == at else pick(c, at)).alias(c) for c in df.columns if c != key]
+    return df.groupBy(key).agg(*columns).select(*df.columns)
+
+
 def require_columns(df: DataFrame, cols: Sequence[str], not_nan: Sequence[str] = ()) -> DataFrame:
     """Drop rows where any of ``cols`` is null, or any of ``not_nan`` is null or NaN.
 
@@ -121,13 +133,13 @@ def survivors(df: DataFrame, table: str) -> DataFrame:
     if table == "products":
         return keep_first(valid, ["product_id"], ["product_name", "category", "price", "rating"])
     if table == "shop_orders":
-        return keep_first(valid, ["order_id"], ["updated_at"], latest=True)
+        return keep_version(valid, "order_id", "updated_at", latest=True)
     if table == "order_lines":
         return keep_first(valid, ["order_item_id"], ["order_id", "product_id", "user_id", "quantity", "item_price"])
     if table == "reviews":
         return keep_first(valid, ["review_id"], ["product_id", "user_id", "rating", "review_text", "review_date"])
     if table == "user_events":
-        return keep_first(valid, ["event_id"], ["received_at"])
+        return keep_version(valid, "event_id", "received_at")
     raise KeyError(table)
 
 

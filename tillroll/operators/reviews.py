@@ -14,7 +14,7 @@ GAP_STARS = 1.0
 
 def product_review_summary(reviewed: DataFrame) -> DataFrame:
     """Per reviewed product: reviews, rated reviews, mean rating and the share
-    of rated reviews at or below two stars, beside the catalogue rating."""
+    of rated reviews at or below two stars (null without any), beside the catalogue rating."""
     return reviewed.groupBy("product_id").agg(
         F.first("product_name").alias("product_name"),
         F.first("category").alias("category"),
@@ -22,7 +22,7 @@ def product_review_summary(reviewed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("review_count"),
         F.count("review_rating").alias("rated_count"),
         F.avg("review_rating").alias("avg_review_rating"),
-        (F.count(F.when(F.col("review_rating") <= LOW_RATING, 1)) / F.count("review_rating")).alias("low_share"),
+        F.try_divide(F.count(F.when(F.col("review_rating") <= LOW_RATING, 1)), F.count("review_rating")).alias("low_share"),
     )
 
 

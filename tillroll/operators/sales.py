@@ -395,7 +395,7 @@ PRICE_DEVIATION = 0.6
 def price_anomaly_lines(details: DataFrame, threshold: float = PRICE_DEVIATION) -> DataFrame:
     """Sold lines whose unit price deviates from the catalogue price by more
     than ``threshold`` of it."""
-    deviation = (F.col("item_price") - F.col("price")) / F.col("price")
+    deviation = F.try_divide(F.col("item_price") - F.col("price"), F.col("price"))
     rows = details.where(F.col("item_price").isNotNull() & (F.col("price") > 0)).withColumn("deviation", deviation)
     return rows.where(F.abs("deviation") > threshold).select(
         "order_item_id", "order_id", "product_id", "item_price", "price", "deviation"

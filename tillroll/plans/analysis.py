@@ -235,7 +235,8 @@ def review_rating_model(spark: SparkSession, source: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """Ten recommended products per shopper."""
     shop = ShopTables(spark, source)
-    return learning.product_recommendations(shop.details, shop.events, 10)
+    known = shop.events.join(shop.users, "user_id", "left_semi").join(shop.products, "product_id", "left_semi")
+    return learning.product_recommendations(shop.details, known, 10)
 
 
 def churn_propensity(spark: SparkSession, source: str) -> DataFrame:

@@ -146,10 +146,13 @@ def etl_full_run(spark: SparkSession, source: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """Run the batch job, reload its marts and report each mart's status."""
+    """Run the batch job, publish every dashboard table and report each mart's status."""
     out = new_work_dir(spark, "processed")
     run_pipeline(spark, source, out)
-    return refresh_dashboard(spark, out)["dataset_status"]
+    tables = refresh_dashboard(spark, out)
+    for name, rows in tables.items():
+        write_dataset(rows, f"{out}/dashboard/{name}")
+    return read_dataset(spark, f"{out}/dashboard/dataset_status", tables["dataset_status"].schema)
 
 
 def partitioned_sales_export(spark: SparkSession, source: str) -> DataFrame:
