@@ -49,12 +49,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier document has."""
-    cut = remove_repeated_bytes(docs).withColumnRenamed("doc_id", "_doc")
+    cut = remove_repeated_bytes(docs)
     # A cut may fall within a character; what is left of one goes too.
     whole = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    texts = cut.select("_doc", "text_id", whole.otherwise(F.col("kept").cast("string")).alias("text"))
-    others = docs.withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit("")).cast("binary"))).drop("text", "n_chars").distinct()
-    return _with_text(texts.join(others, (texts["_doc"].eqNullSafe(others["doc_id"])) & (texts["text_id"] == others["text_id"])), docs)
+    return _with_text(cut.select(whole.otherwise(F.col("kept").cast("string")).alias("text"), "doc_id", *(f"others.{c}" for c in docs.columns if c not in ("text", "doc_id"))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

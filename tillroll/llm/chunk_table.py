@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from itertools import chain
 
 #: Characters of distinct chunks a table holds before it starts afresh.
-MAX_CHARS = 14_000_000
+MAX_CHARS = 7_000_000
 
 
 class ChunkTable:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.llm.suffix_array import common_prefixes, suffix_array
 from tillroll.llm.texts import id_and_bytes, slices
@@ -34,6 +35,7 @@ SHARD_BYTES = 1 << 18
 ROWS_AT_ONCE = 20_000
 CODE_BYTES = 5
 KEY = ["doc_id", "text_id"]
+CUT_COLUMNS = "doc_id long, text_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
 
 def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -246,12 +248,16 @@ def _cut(batches):
         types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         names = [*KEY, "kept", "n_bytes", "n_removed", "n_spans"]
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types, strict=True)], names)
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows), types, strict=True)]
+            yield pa.RecordBatch.from_arrays([*columns, batch["others"]], [*names, "others"])
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """The bytes ``kept`` of each document, ``n_bytes``, ``n_removed`` and ``n_spans``.
 
+    ``others`` is a struct of all columns of ``docs`` but ``text``; rows equal in
+    id and text share the smallest.
+
     Rows are named by ``doc_id`` and ``text_id``, the hash of the whole text.
     A byte goes if a string of 50 bytes over it also starts in a document with
     a smaller ``doc_id``. Strings are judged on the input, so the order of
@@ -286,7 +292,15 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         *KEY, first.alias("start"), (first + F.col("windows") + (MATCH - 1)).alias("end")
     )
     gone = repeats.unionByName(copies).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    nameless = texts.where(F.col("doc_id").isNull()).select(*KEY, "text", F.lit(None).cast(gone.schema["gone"].dataType).alias("gone"))
-    return named.join(gone, KEY, "left").select(*KEY, "text", "gone").unionByName(nameless).mapInArrow(
-        _cut, "doc_id long, text_id long, kept binary, n_bytes long, n_removed long, n_spans long"
+    # The other columns come with the ranges, so that texts are moved once for both uses.
+    others = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.xxhash64(F.coalesce("text", F.lit("")).cast("binary")).alias("text_id"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("others"),
     )
+    added = others.where(F.col("doc_id").isNotNull()).groupBy(*KEY).agg(F.min("others").alias("others")).join(gone, KEY, "left")
+    nothing = F.lit(None).cast(gone.schema["gone"].dataType).alias("gone")
+    nameless = others.where(F.col("doc_id").isNull()).select(*KEY, "text", nothing, "others")
+    cut = StructType([*StructType.fromDDL(CUT_COLUMNS).fields, others.schema["others"]])
+    return named.join(added, KEY).select(*KEY, "text", "gone", "others").unionByName(nameless).mapInArrow(_cut, cut)
