@@ -16,7 +16,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
-from tillroll.llm.context_mixing import score_documents
+from tillroll.llm.context_mixing import Spelling, score_documents, spelling_counts
 from tillroll.llm.licence_scan import scan_licences
 from tillroll.llm.line_chunks import remove_repeated_chunks
 from tillroll.llm.packing import pack_documents
@@ -204,3 +204,15 @@ def test_mixing_scores_known_language_higher(spark, empty):
     assert min(usual) > -2.5 and rows[301].n_tokens == 1
     assert all(r.score < 0 and r.n_known <= r.n_tokens for r in rows.values())
     assert score_documents(empty).count() == 0
+
+
+def test_the_chance_of_a_range_of_endings_is_that_of_its_words():
+    words = [b"boat", b"goat", b"at", b"\x01x", "écho".encode(), b"t" * 40]
+    spelling = Spelling.from_counts(spelling_counts(words))
+    for word, chance in zip(words, spelling.log10(words), strict=True):
+        ending = word[::-1]
+        # Only the word itself sorts between its letters and the same letters with a zero byte after them.
+        alone = spelling.below(ending + b"\0") - spelling.below(ending)
+        assert alone == pytest.approx(10**chance, rel=1e-3, abs=1e-12)
+    edges = [spelling.below(w[::-1]) for w in sorted(words, key=lambda w: w[::-1])]
+    assert edges == sorted(edges) and 0 <= edges[0] and edges[-1] < 1

@@ -6,8 +6,10 @@ its own hashed context of the words before, and one that has only seen this
 document, give a logit for every decision. A weight set chosen by the
 decision's depth mixes them and is refined online along the document. Within
 its class a frequent word costs what its frequency says; any other word is
-either one that training has, weighed by its count, or spelled by a byte
-model. All counts come from every training document.
+either one that training has, weighed by its count, or spelled from its end
+by a byte model. A class is a range of endings, so the byte model also says
+how likely it is to spell a word of that class, and the class is not paid for
+twice. All counts come from every training document.
 """
 
 from __future__ import annotations
@@ -74,8 +76,8 @@ def _node_logits(leaves: np.ndarray, prior: float) -> np.ndarray:
 
 
 def _spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed contexts of up to three bytes back within a word, the byte before, and the byte."""
-    text = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.uint32)
+    """Hashed contexts of up to three bytes, the last of them, and the next byte, reading all words from the end."""
+    text = np.frombuffer(b" " + b" ".join(words)[::-1] + b" ", np.uint8).astype(np.uint32)
     one, context = text[:-1], text[:-1].copy()
     back = one
     for i in (1, 2):
@@ -117,7 +119,20 @@ class Spelling:
         context, before, byte = _spelling(words)
         chance = self.long[context * 256 + byte] + self.rest[context] * self.short[before * 256 + byte]
         ends = np.flatnonzero(byte == SPACE)
-        return np.add.reduceat(np.log10(chance).astype(float), np.append(0, ends[:-1] + 1)).tolist()
+        return np.add.reduceat(np.log10(chance).astype(float), np.append(0, ends[:-1] + 1))[::-1].tolist()
+
+    def below(self, ending: bytes) -> float:
+        """The chance that a spelled word, read from its end, sorts before ``ending``."""
+        context, before, byte = _spelling([ending[::-1]])
+        total, reached = 0.0, 1.0
+        for row, last, current in zip(context.tolist(), before.tolist(), byte.tolist(), strict=True):
+            chance = self.long[row * 256 : row * 256 + 256] + self.rest[row] * self.short[last * 256 : last * 256 + 256]
+            if current == SPACE:
+                break
+            # The end of a word sorts before every byte.
+            total += reached * (float(chance[:current].sum()) + (float(chance[SPACE]) if current < SPACE else 0.0))
+            reached *= float(chance[current])
+        return total
 
 
 @dataclass
@@ -136,15 +151,16 @@ class Vocabulary:
         self.bounds = [(self.words[i][::-1], int(self.classes[i])) for i in by_ending]
         self.bounds = [x for x, before in zip(self.bounds, [("", -1), *self.bounds], strict=False) if x[1] != before[1]]
         self.starts = [x for x, _ in self.bounds]
+        self.bound_classes = np.array([x for _, x in self.bounds] or [0])
 
     def read(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """Tokens of a text, their places (-1 if rare), classes, and CONTEXTS rows of contexts."""
         words = [*text.lower().split(), END]
         places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         classes = self.classes[places]
-        for i in np.flatnonzero(places < 0).tolist():
-            found = bisect_right(self.starts, words[i][::-1]) - 1
-            classes[i] = self.bounds[max(0, found)][1] if self.bounds else 0
+        rare = np.flatnonzero(places < 0)
+        found = [bisect_right(self.starts, words[i][::-1]) for i in rare.tolist()]
+        classes[rare] = self.bound_classes[np.maximum(np.array(found, np.int64) - 1, 0)]
         joined = np.frombuffer(b"   " + b" ".join(words), np.uint8).astype(np.uint32)
         ends = np.flatnonzero(joined == SPACE)[2:]
         last = np.concatenate([np.full(2, SPACE, np.uint32), joined[ends - 1]])
@@ -164,6 +180,8 @@ class MixingModel:
     within: np.ndarray
     rare: np.ndarray
     spelling: Spelling
+    rare_mass: np.ndarray
+    spelled_share: np.ndarray
 
     @classmethod
     def from_counts(cls, vocabulary: Vocabulary, contexts: np.ndarray, spelled: np.ndarray) -> MixingModel:
@@ -174,7 +192,15 @@ class MixingModel:
         within = np.log10(vocabulary.counts / (known + rare)[vocabulary.classes[:-1]])
         spelling = Spelling.from_counts(spelled)
         logits = np.stack([_node_logits(x, 0.4) for x in leaves])
-        return cls(vocabulary, logits.ravel(), within, np.log10(rare / (known + rare)), spelling)
+        edges = [0.0, *(spelling.below(start) for start in vocabulary.starts[1:]), 1.0]
+        spelled_share = np.ones(CLASSES)
+        spelled_share[[i for _, i in vocabulary.bounds] or [0]] = np.maximum(np.diff(edges), 1e-12)
+        return cls(vocabulary, logits.ravel(), within, np.log10(rare / (known + rare)), spelling, np.log10(rare), np.log10(spelled_share))
+
+    def new_words(self, words: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, float]:
+        """How many training tokens the spelling of each rare word is worth in its class, and the log10 chance of one such token each."""
+        mass = self.rare_mass[classes]
+        return np.array(self.spelling.log10(words)) + mass - self.spelled_share[classes], -float(mass.sum())
 
     def log10(self, places: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> float:
         """The log10 probability of a document's tokens, of a rare one that it is some rare word."""
@@ -312,8 +338,8 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
     counts = stored(training.mapInArrow(_count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     learned = learn_mixing(training, counts)
-    # Rare words of the training documents, by how often they stand there.
-    mass = max(1, total - int(learned.vocabulary.counts.sum()))
+    # A rare word is as often new as the training documents' rare words stood there once.
+    new = (counts.where("n = 1").count() + 1) / (total - int(learned.vocabulary.counts.sum()) + 2)
     model = docs.sparkSession.sparkContext.broadcast(learned)
     del learned
 
@@ -329,8 +355,10 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
                 frequent = places[places >= 0]
                 rare = [words[i] for i in np.flatnonzero(places < 0).tolist()]
                 distinct, repeated = repeats(rare)
-                rare = list(zip(distinct, distinct.values(), model.value.spelling.log10(list(distinct)), strict=True))
-                scored = model.value.log10(places, classes, contexts) + repeated
+                own = dict(zip(rare, classes[places < 0].tolist(), strict=True))
+                spelled, drawn = model.value.new_words(list(own), np.array(list(own.values()), np.int64))
+                rare = list(zip(own, map(distinct.__getitem__, own), spelled.tolist(), strict=True))
+                scored = model.value.log10(places, classes, contexts) + repeated + drawn
                 rows.append((doc_id, len(words), len(frequent), logs[frequent].sum(), scored, len(text), rare))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
@@ -339,8 +367,8 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()),
         "scored",
     )
-    # Even odds that a rare word is one training has or is spelled anew.
-    word_score = F.when(F.col("n").isNull(), F.col("spelled")).otherwise(F.log10(F.col("n") / mass + F.pow(F.lit(10.0), "spelled"))) - math.log10(2)
+    # Adding logs keeps the spelling of very long words, whose chance is below any double.
+    word_score = F.when(F.col("n").isNull(), F.col("spelled") + math.log10(new)).otherwise(F.log10((1 - new) * F.col("n") + new * F.pow(F.lit(10.0), "spelled")))
     found = scored.select("row", F.inline("rare")).join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.when(F.col("n").isNull(), 0).otherwise(F.col("times"))).alias("n_rare"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_logs"),
