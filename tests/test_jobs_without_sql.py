@@ -152,8 +152,10 @@ def test_missing_export_fails_before_landing(spark, tmp_path, small_dir):
 
 def test_full_run_audit_counts_every_stage(spark, small_dir, tmp_path):
     out = str(tmp_path / "processed")
+    assert pipeline.last_run_row_counts(spark, out).count() == 0
     audit = pipeline.run_pipeline(spark, small_dir, out).toPandas()
     assert len(audit) == 21
+    assert pipeline.last_run_row_counts(spark, out).toPandas().equals(audit)
     counts = {(r.stage, r.dataset): r.row_count for r in audit.itertuples(index=False)}
     for table, n in _raw_counts(small_dir).items():
         assert counts[("raw", table)] == n

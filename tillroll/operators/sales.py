@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import amount_cents, cents_to_amount, line_total, percent, rounded_ratio, sum_cents
+from tillroll.functions import amount_cents, cents_to_amount, line_total, percent, round_amount, rounded_ratio, sum_cents, trim_spaces
 from tillroll.operators.ranking import global_row_number, ntile_of_rank
 from tillroll.session import ensure_checkpoint_dir
 
@@ -400,3 +400,91 @@ def price_anomaly_lines(details: DataFrame, threshold: float = PRICE_DEVIATION)
     return rows.where(F.abs("deviation") > threshold).select(
         "order_item_id", "order_id", "product_id", "item_price", "price", "deviation"
     )
+
+
+def repeat_purchase_intervals(details: DataFrame) -> DataFrame:
+    """Days between a buyer's consecutive orders, per category of the later one.
+
+    Only the first order of a day can follow one of an earlier day, all others
+    have an interval of 0. So the window runs over a buyer's days, whose number
+    is bounded by the calendar however many lines the buyer has.
+    """
+    lines = details.where(F.col("order_date").isNotNull()).select(
+        "user_id", F.to_date("order_date").alias("day"), F.struct("order_date", "order_id").alias("placed"), "category"
+    )
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    days = lines.groupBy("user_id", "day").agg(F.min("placed").alias("first")).withColumn("previous", F.lag("day").over(by_day))
+    gap = F.when(F.col("placed") == F.col("first"), F.datediff("day", "previous")).otherwise(0)
+    counted = (
+        lines.distinct().join(days, ["user_id", "day"]).select("category", gap.alias("days"))
+        .where(F.col("days").isNotNull()).groupBy("category", "days").agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counted.groupBy("category").agg(
+        F.sum("n").alias("intervals"),
+        (F.sum(F.col("days") * F.col("n")) / F.sum("n")).alias("avg_days"),
+        F.percentile("days", F.lit(0.5), F.col("n")).alias("median_days"),
+    )
+
+
+def category_affinity_lift(details: DataFrame) -> DataFrame:
+    """Support, confidence and lift of every two categories bought in one order.
+
+    Orders with the same set of categories are counted together first, so
+    pairs are made per distinct set and never per order.
+    """
+    ensure_checkpoint_dir(details.sparkSession)
+    baskets = details.groupBy("order_id").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+    baskets = baskets.groupBy("categories").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    total = baskets.agg(F.sum("n")).scalar()
+    pairs = baskets.select("n", "categories", F.explode("categories").alias("category_a")).select(
+        "n", "category_a", F.explode("categories").alias("category_b")
+    )
+    together = pairs.groupBy("category_a", "category_b").agg(F.sum("n").alias("orders_together"))
+    single = together.where(F.col("category_a") == F.col("category_b"))
+    with_a = single.select("category_a", F.col("orders_together").alias("n_a"))
+    with_b = single.select("category_b", F.col("orders_together").alias("n_b"))
+    confidence = F.col("orders_together") / F.col("n_a")
+    return together.where(F.col("category_a") != F.col("category_b")).join(with_a, "category_a").join(with_b, "category_b").select(
+        "category_a",
+        "category_b",
+        "orders_together",
+        (F.col("orders_together") / total).alias("support"),
+        confidence.alias("confidence"),
+        (confidence / (F.col("n_b") / total)).alias("lift"),
+    )
+
+
+def order_backlog_by_month(shop_orders: DataFrame) -> DataFrame:
+    """Orders and their amount per status as they stood at the end of each month.
+
+    Each order's last version of a month enters its status then and leaves it
+    with the order's next one. Summing these moves over the months gives the
+    standing orders without repeating an order for every month it stood.
+    """
+    versions = shop_orders.where("order_id IS NOT NULL AND user_id IS NOT NULL").select(
+        "order_id", "updated_at", F.trunc("updated_at", "month").alias("month"),
+        F.struct(F.upper(trim_spaces("order_status")).alias("order_status"), F.col("total_amount").cast("decimal(28,6)").alias("amount")).alias("state"),
+    )
+    last_month = versions.agg(F.max("month")).scalar()
+    standing = versions.groupBy("order_id", "month").agg(F.max_by("state", "updated_at").alias("state"))
+    until = F.lead("month").over(Window.partitionBy("order_id").orderBy("month"))
+    entered = F.struct(F.col("month"), F.lit(1).alias("move"))
+    left = F.struct(F.col("until").alias("month"), F.lit(-1).alias("move"))
+    moves = standing.withColumn("until", until).select("state.*", F.inline(F.array(entered, left))).where(F.col("month").isNotNull())
+    changes = moves.groupBy("order_status", "month").agg(
+        F.sum("move").alias("orders"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("move")).otherwise(0)).alias("priced"),
+        F.sum(F.coalesce(F.col("amount") * F.col("move"), F.lit(0))).alias("amount"),
+    )
+    by_month = Window.partitionBy("order_status").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    next_change = F.coalesce(F.lead("month").over(by_month), F.add_months(last_month, 1))
+    totals = changes.select(
+        "order_status", "month", next_change.alias("next"), *(F.sum(c).over(so_far).alias(c) for c in ("orders", "priced", "amount"))
+    )
+    return totals.where(F.col("orders") > 0).select(
+        F.explode(F.sequence("month", F.add_months("next", -1), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+        "order_status",
+        "orders",
+        F.when(F.col("priced") > 0, round_amount("amount")).alias("amount"),
+    )

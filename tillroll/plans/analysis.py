@@ -100,6 +100,21 @@ def customer_order_history(spark: SparkSession, source: str) -> DataFrame:
     return sales.customer_order_history(ShopTables(spark, source).details)
 
 
+def repeat_purchase_intervals(spark: SparkSession, source: str) -> DataFrame:
+    """Days between buyers' consecutive orders, per category of the later order."""
+    return sales.repeat_purchase_intervals(ShopTables(spark, source).details)
+
+
+def category_affinity_lift(spark: SparkSession, source: str) -> DataFrame:
+    """How much likelier two categories are bought in one order than by chance."""
+    return sales.category_affinity_lift(ShopTables(spark, source).details)
+
+
+def order_backlog_by_month(spark: SparkSession, source: str) -> DataFrame:
+    """Orders in each status at the end of every month, as known then."""
+    return sales.order_backlog_by_month(ShopTables(spark, source).raw("shop_orders"))
+
+
 def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """Buyers per first-order month and their activity in later months."""
     return sales.cohort_retention(ShopTables(spark, source).orders)

@@ -21,6 +21,7 @@ from tillroll.plans.shop import ShopTables
 from tillroll.session import new_work_dir, use_utc
 from tillroll.sources.storage import land_raw, raw_manifest, read_dataset, write_dataset
 from tillroll.sources.tables import RAW_TABLES, check_raw_inputs, read_all_raw
+from tillroll.sources.versions import VersionedTable
 
 JOINED = ("order_details", "reviews_with_products")
 PUBLISHED = ("order_details", "reviews_with_products", "events_clean", *marts.MART_NAMES)
@@ -44,7 +45,8 @@ def run_pipeline(spark: SparkSession, source: str, out: str) -> DataFrame:
 
     The audit has 21 rows (stage, dataset, row_count): six raw tables, six
     clean tables, the two joined tables and the seven marts. Published
-    datasets are counted from what was written.
+    datasets are counted from what was written, and the audit itself is
+    stored beside them as the last step.
     """
     use_utc(spark)
     out = out.rstrip("/")
@@ -74,7 +76,18 @@ def run_pipeline(spark: SparkSession, source: str, out: str) -> DataFrame:
     parts += [_count(clean[name], "clean", name) for name in cleaning.CLEAN_NAMES.values()]
     parts += [_count(spark.read.parquet(f"{out}/{name}"), "joined", name) for name in JOINED]
     parts += [_count(spark.read.parquet(f"{out}/{name}"), "mart", name) for name in marts.MART_NAMES]
-    return _union(parts)
+    audit = _audits(spark, out)
+    audit.publish(_union(parts).coalesce(1), (audit.latest() or 0) + 1)
+    return audit.read()
+
+
+def _audits(spark: SparkSession, out: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out.rstrip('/')}/row_counts", "stage string, dataset string, row_count long")
+
+
+def last_run_row_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The audit stored by the last finished run into ``out``; no rows before one has finished."""
+    return _audits(spark, out).read()
 
 
 def published_row_counts(spark: SparkSession, out: str) -> DataFrame:
