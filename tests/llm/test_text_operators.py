@@ -180,6 +180,21 @@ def test_repeated_line_chunks_keep_their_first_copy(spark, empty):
     assert remove_repeated_chunks(empty).count() == 0
 
 
+def test_repeated_runs_of_lines_go_whole_in_any_surroundings(spark):
+    draw = random.Random(6)
+    fresh = iter(range(10**6))
+    own = lambda: [f"own line {next(fresh)}" for _ in range(draw.randint(1, 4))]
+    runs = [[f"run {n}.{size} line {i}" for i in range(size)] for size in (2, 3, 5, 10) for n in range(10)]
+    firsts = [[*own(), *run, *own()] for run in runs]
+    surroundings = [(own(), own()) for _ in runs]
+    texts = [*firsts, *([*before, *run, *after] for run, (before, after) in zip(runs, surroundings, strict=True)), ["same"] * 5]
+    want = [*firsts, *([*before, *after] for before, after in surroundings), ["same"] * 2]
+    docs = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in remove_repeated_chunks(docs).collect()}
+    assert [found[i].text.split("\n") for i in range(len(texts))] == want
+    assert [found[i].n_removed for i in range(len(texts))] == [len(x) - len(y) for x, y in zip(texts, want, strict=True)]
+
+
 def test_quality_is_learned_from_positives_alone(spark):
     draw = random.Random(9)
     good = lambda: " ".join(draw.choices("the sea was calm and a small boat came in with the tide".split(), k=60)).capitalize() + "."

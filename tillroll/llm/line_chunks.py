@@ -1,43 +1,31 @@
 """Removing runs of lines that repeat across documents.
 
-A document is cut into chunks of lines where a hash over the last two line
-hashes says so. Such places depend on the lines around them alone, so the
-same passage is cut alike wherever it stands. Chunks of several lines are
-counted by hash over all documents; of those that repeat, the texts are
-compared, and all but the first copy are removed.
+Every pair of neighbouring lines is looked up over all documents. A run of
+two or more lines that stands somewhere else too is made of pairs that do, so
+it is found whole, whatever surrounds it. All but the first copy are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import stored
 
-#: A chunk ends after one line in this many on average.
-LINES_PER_CUT = 3
 KEY = ["_doc", "_text"]
 
 
-def _chunk_ends(hashes: Column, lines_per_cut: int) -> Column:
-    """How many lines lie up to the end of each chunk."""
-    count = F.size(hashes)
-    rolling = lambda end: F.xxhash64(F.get(hashes, end - 2), F.get(hashes, end - 1))
-    return F.filter(F.sequence(F.lit(1), count), lambda end: (end == count) | (F.pmod(rolling(end), F.lit(lines_per_cut)) == 0))
+def _line_pairs(texts: DataFrame) -> DataFrame:
+    """KEY, number of the first line, and SHA-256 of every two neighbouring lines."""
+    lines = texts.select(*KEY, F.split("text", "\n", -1).alias("lines"))
+    pairs = F.arrays_zip(F.slice("lines", F.lit(1), F.size("lines") - 1).alias("one"), F.slice("lines", F.lit(2), F.size("lines") - 1).alias("next"))
+    # No line holds a line break, so equal digests mean two equal lines.
+    digest = F.unhex(F.sha2(F.concat_ws("\n", "pair.one", "pair.next"), 256))
+    return lines.select(*KEY, F.posexplode(pairs).alias("line", "pair")).select(*KEY, "line", digest.alias("digest"))
 
 
-def _chunk_rows(texts: DataFrame, lines_per_cut: int) -> DataFrame:
-    """KEY, first line, line count and hash of every chunk of several lines."""
-    hashed = texts.select(*KEY, F.transform(F.split("text", "\n", -1), lambda line: F.xxhash64(line)).alias("hashes"))
-    cut = hashed.select(*KEY, "hashes", _chunk_ends(F.col("hashes"), lines_per_cut).alias("ends"))
-    starts = F.concat(F.array(F.lit(0)), F.slice("ends", F.lit(1), F.size("ends") - 1))
-    spans = cut.select(*KEY, "hashes", F.explode(F.arrays_zip(starts.alias("line"), F.col("ends").alias("end"))).alias("span"))
-    line, lines = F.col("span.line"), F.col("span.end") - F.col("span.line")
-    return spans.where(lines > 1).select(*KEY, line.alias("line"), lines.alias("lines"), F.xxhash64(F.slice("hashes", line + 1, lines)).alias("hash"))
-
-
-def remove_repeated_chunks(docs: DataFrame, lines_per_cut: int = LINES_PER_CUT) -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``, and how many lines went.
+def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated runs of two or more lines cut from ``text``, and how many lines went.
 
     Adds ``n_lines`` and ``n_removed``; all other columns and all rows stay,
     also a document of which nothing is left. The copy with the smallest
@@ -48,19 +36,14 @@ def remove_repeated_chunks(docs: DataFrame, lines_per_cut: int = LINES_PER_CUT)
     docs = docs.drop("n_lines", "n_removed")
     keyed = docs.withColumns({"_doc": F.col("doc_id"), "_text": F.xxhash64("text")})
     texts = keyed.where(F.col("doc_id").isNotNull() & F.contains("text", F.lit("\n"))).select(*KEY, "text")
-    chunks = stored(_chunk_rows(texts, lines_per_cut), "line-chunks")
+    pairs = stored(_line_pairs(texts), "line-pairs")
     place = F.struct(*KEY, "line")
-    repeated = chunks.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
-    marked = chunks.join(repeated, "hash").select(*KEY, F.struct("line", "lines", "hash", (place == F.col("first")).alias("first")).alias("chunk"))
-    per_document = marked.groupBy(*KEY).agg(F.collect_set("chunk").alias("chunks"))
-    content = F.array_join(F.slice(F.split("text", "\n", -1), F.col("chunk.line") + 1, F.col("chunk.lines")), "\n")
-    copies = stored(
-        texts.join(per_document, KEY).select(*KEY, "text", F.explode("chunks").alias("chunk")).select(*KEY, "chunk.*", content.alias("content")),
-        "chunk-copies",
-    )
-    first = copies.where("first").select("hash", "content").distinct()
-    removed = copies.where("not first").join(first, ["hash", "content"]).groupBy(*KEY).agg(
-        F.flatten(F.collect_set(F.sequence(F.col("line"), F.col("line") + F.col("lines") - 1))).alias("_gone")
+    repeated = pairs.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    # In a run of one line over and over, the second pair begins within the first, which stays.
+    within = (F.struct(*KEY) == F.struct("first._doc", "first._text")) & (F.col("line") == F.col("first.line") + 1)
+    gone = F.when(within, F.array(F.col("line") + 1)).otherwise(F.array("line", F.col("line") + 1))
+    removed = pairs.join(repeated, "digest").where(place != F.col("first")).groupBy(*KEY).agg(
+        F.array_distinct(F.flatten(F.collect_set(gone))).alias("_gone")
     )
     lines = F.split("text", "\n", -1)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
