@@ -53,6 +53,26 @@ def test_neighbours_reach_recall(spark, table, vectors):
     assert nearest_by_cosine(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0, 5).count() == 0
 
 
+def test_small_and_crowded_tables_give_every_query_its_neighbours(spark, vectors):
+    schema = "vec_id long, embedding array<float>"
+    for size in (2, 4, 13, 20):
+        unit = {i: np.array(vectors[i], float) / np.linalg.norm(vectors[i]) for i in range(1, size + 1)}
+        few = spark.createDataFrame([(i, vectors[i]) for i in unit], schema)
+        want = {(q, i) for q in unit for i, _ in best({i: float(unit[q] @ v) for i, v in unit.items() if i != q}, 5)}
+        rows = nearest_by_cosine(few, F.lit(True), 5).collect()
+        assert len(rows) == len(want) and len({(r.query_id, r.vec_id) for r in rows} & want) >= 0.9 * len(want)
+    # A third of the distinct vectors lie in one cell of every curve, and the query is near them.
+    draw = np.random.default_rng(8)
+    centre = np.array(vectors[1])
+    crowd = {i: (centre + draw.normal(size=16) * 1e-5).tolist() for i in range(1000, 1300)}
+    beside = {i: (centre + draw.normal(size=16) * 0.05).tolist() for i in range(2000, 2020)}
+    rows = nearest_by_cosine(spark.createDataFrame([*vectors.items(), *crowd.items(), *beside.items()], schema), F.col("vec_id") >= 2000, 5).collect()
+    made = {**vectors, **crowd, **beside}
+    unit = {i: np.array(v, np.float32).astype(float) / np.linalg.norm(np.array(v, np.float32).astype(float)) for i, v in made.items()}
+    want = {(q, i) for q in beside for i, _ in best({i: float(unit[q] @ v) for i, v in unit.items() if i != q}, 5)}
+    assert len({(r.query_id, r.vec_id) for r in rows} & want) >= 0.9 * len(want)
+
+
 def test_curve_steps_to_a_neighbour():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     path = grid[np.argsort(hilbert_keys(grid, 3))]

@@ -2,11 +2,12 @@
 
 Every ordering projects the unit vectors to a few random directions, shifts
 the grid and sorts by Hilbert key. Each ordering is cut into ranges holding
-equally many distinct vectors, and a query is compared with all rows of its
-own range and of the ranges beside it. Near vectors that one curve separates
+about equally many distinct vectors, never one key in two, and a query is
+compared with all rows of its own range and of the ranges beside it. Near vectors that one curve separates
 are neighbours on another, so the merged and reranked windows find nearly
 all of them. Windows are a share of the table, so recall does not fall as
 the table grows; ranges with many rows are split by hash over several tasks.
+A query whose windows hold too few rows is compared with the whole table.
 """
 
 from __future__ import annotations
@@ -86,22 +87,26 @@ def nearest_by_cosine(vectors: DataFrame, is_query: Column, k: int, orderings: i
     Queries are the rows for which ``is_query`` holds, compared by cosine in
     double precision with every other row of their windows; ties go to the
     smaller ``vec_id``. Zero vectors take no part, nor do the rows left out by
-    :func:`usable_vectors`. An empty table gives an empty result.
+    :func:`usable_vectors`. A query has fewer than k rows only if the table has
+    no more. An empty table gives an empty result.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     whole = usable_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
     keyed = whole.mapInArrow(
         _ordering_keys(orderings), whole.select("vec_id", "embedding", F.array(F.lit(0).cast("long")).alias("keys")).schema
     ).checkpoint()
-    total = keyed.count()
     # Repeats of a vector would fill whole ranges, so ranges are cut by distinct vectors.
-    distinct = keyed.groupBy(F.xxhash64("embedding")).agg(F.min("keys").alias("keys"))
-    shares = [i / RANGES for i in range(1, RANGES)]
+    distinct = keyed.groupBy(F.xxhash64("embedding")).agg(F.min("keys").alias("keys"), F.count(F.lit(1)).alias("rows"))
+    total, n_distinct = distinct.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.count(F.lit(1))).first()
+    # In a small table, ranges of fewer than k vectors would hide most of it from a query.
+    ranges = min(RANGES, max(2, n_distinct // k))
+    shares = [i / ranges for i in range(1, ranges)]
     cuts = distinct.select(*(F.col("keys")[i].alias(f"k{i}") for i in range(orderings))).approxQuantile(
         [f"k{i}" for i in range(orderings)], shares, QUANTILE_ERROR
     )
-    edges = F.array(*(F.array(*(F.lit(int(x)) for x in cut)).cast("array<long>") for cut in cuts))
-    splits = math.ceil(total / RANGES / ROWS_PER_TASK) or 1
+    # Equal cuts would leave empty ranges between a query and its neighbours.
+    edges = F.array(*(F.array(*(F.lit(int(x)) for x in sorted(set(cut)))).cast("array<long>") for cut in cuts))
+    splits = math.ceil(total / ranges / ROWS_PER_TASK) or 1
     # A key's range is the number of cuts below it.
     placed = keyed.select(
         "vec_id", "embedding", F.posexplode(F.zip_with("keys", edges, lambda key, cut: F.size(F.filter(cut, lambda x: x < key)))).alias("ordering", "range")
@@ -111,7 +116,16 @@ def nearest_by_cosine(vectors: DataFrame, is_query: Column, k: int, orderings: i
         "range", F.explode(F.sequence(F.col("range") - REACH, F.col("range") + REACH))
     ).withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
     group = ["ordering", "range", "split"]
-    found = queries.groupBy(*group).cogroup(rows.groupBy(*group)).applyInArrow(_rerank(k), "query_id long, vec_id long, score double")
-    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    schema = "query_id long, vec_id long, score double"
+    found = queries.groupBy(*group).cogroup(rows.groupBy(*group)).applyInArrow(_rerank(k), schema)
+    merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).checkpoint()
+    enough = merged.groupBy("query_id").count().where(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
+    short = keyed.where(is_query).select("vec_id", "embedding").join(enough, "vec_id", "left_anti").checkpoint()
+    if not short.isEmpty():
+        splits = math.ceil(total / ROWS_PER_TASK)
+        everywhere = short.withColumn("split", F.explode(F.sequence(F.lit(0), F.lit(splits - 1))))
+        whole_table = keyed.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(splits)).cast("int").alias("split"))
+        compared = everywhere.groupBy("split").cogroup(whole_table.groupBy("split")).applyInArrow(_rerank(k), schema)
+        merged = merged.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(compared)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return merged.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
