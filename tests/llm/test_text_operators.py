@@ -9,6 +9,7 @@ import os
 import random
 import re
 import struct
+import zlib
 
 import numpy as np
 import pytest
@@ -221,6 +222,19 @@ def test_mixing_scores_known_language_higher(spark, empty):
     assert score_documents(empty).count() == 0
 
 
+def test_mixing_learns_within_a_short_document(spark):
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(40)]
+    made = [(i, " ".join(draw.choices(words, k=80))) for i in range(300)]
+    ids = [i for i in range(1000, 2000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    lengths = dict(zip(ids, (20, 60, 300, 340), strict=False))
+    docs = spark.createDataFrame([*made, *((i, "w5 " * n) for i, n in lengths.items())], "doc_id long, text string")
+    rows = {lengths[r.doc_id]: r for r in score_documents(docs).collect() if r.doc_id in lengths}
+    assert all(r.held_out for r in rows.values())
+    early, late = rows[60].score - rows[20].score, rows[340].score - rows[300].score
+    assert early < 0 and late > 0.8 * early
+
+
 def test_the_chance_of_a_range_of_endings_is_that_of_its_words():
     words = [b"boat", b"goat", b"at", b"\x01x", "écho".encode(), b"t" * 40]
     spelling = Spelling.from_counts(spelling_counts(words))

@@ -4,7 +4,9 @@ Words are put into classes of about equal weight, ordered by their endings,
 and a class is coded as a few binary decisions. Several predictors, each with
 its own hashed context of the words before, and one that has only seen this
 document, give a logit for every decision. A weight set chosen by the
-decision's depth mixes them and is refined online along the document. Within
+decision's depth and by how much of the document has been seen mixes them. The
+sets are learned on training documents whose words the predictors have not yet
+counted, and are refined online along each document. Within
 its class a frequent word costs what its frequency says; any other word is
 either one that training has, weighed by its count, or spelled from its end
 by a byte model. A class is a range of endings, so the byte model also says
@@ -41,8 +43,15 @@ SPELLING_BITS = 14
 SPELLING_COUNTS = ((1 << SPELLING_BITS) + 256) * 256
 #: Words that one task counts before it passes its counts on.
 COUNTED_WORDS = 1_000_000
-WORDS_AT_ONCE = 512
+#: After so many words a document's weights and own counts are brought up to date.
+WORDS_AT_ONCE = 16
+#: Weight sets by the words seen: none, then from 1, 2, 4, ... times WORDS_AT_ONCE.
+STAGES = 8
+#: One training document in this many teaches the weights before its words are counted.
+WEIGHT_FOLDS = 9
+#: What weights are drawn to where there is little to learn from.
 FIRST_WEIGHT = 0.3
+NEWTON_STEPS = 5
 RATE = 5e-4
 SMOOTHING = 0.1
 HASH = np.uint32(0x9E3779B1)
@@ -171,6 +180,71 @@ class Vocabulary:
         return words, places, classes, rows
 
 
+def _context_logits(contexts: np.ndarray) -> np.ndarray:
+    return np.stack([_node_logits(x, 0.4) for x in contexts.reshape(CONTEXTS, -1, CLASSES)]).ravel()
+
+
+def _decisions(table: np.ndarray, documents: list[tuple[np.ndarray, np.ndarray]]):
+    """Walks along all documents (classes and contexts), longest first, WORDS_AT_ONCE words at a time.
+
+    Gives the stage, and for every document that still has words the logits
+    (predictor, document, word, depth), the bits, and which words there are.
+    """
+    lengths = np.array([len(x) for x, _ in documents])
+    starts = np.cumsum(lengths) - lengths
+    classes = np.concatenate([x for x, _ in documents])
+    rows = (np.concatenate([x for _, x in documents], axis=1) + (np.arange(CONTEXTS) << CONTEXT_BITS)[:, None]) * CLASSES
+    seen = np.zeros((len(documents), CLASSES))
+    for block, first in enumerate(range(0, int(lengths[0]), WORDS_AT_ONCE)):
+        left = int(np.searchsorted(-lengths, -first))
+        word = first + np.arange(WORDS_AT_ONCE)
+        there = word < lengths[:left, None]
+        place = np.minimum(starts[:left, None] + word, len(classes) - 1)
+        own = classes[place]
+        nodes = (own[..., None] >> SHIFTS) + FIRST_NODES
+        bits = ((own[..., None] >> (SHIFTS - 1)) & 1).astype(np.float32)
+        logits = np.empty((CONTEXTS + 1, *nodes.shape), np.float32)
+        table.take(rows[:, place, None] + nodes, out=logits[:-1], mode="clip")
+        document = np.arange(left)[:, None] * CLASSES
+        _node_logits(seen[:left], 0.3).take(document[..., None] + nodes, out=logits[-1], mode="clip")
+        yield min(block.bit_length(), STAGES - 1), logits, bits, there
+        seen[:left] += np.bincount((document + own)[there], minlength=left * CLASSES).reshape(left, CLASSES)
+
+
+def _fitted_weights(table: np.ndarray, documents: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Per stage and depth, how sharply the documents set the best weights, and that times the weights."""
+    size = CONTEXTS + 1
+    found: list[list] = [[] for _ in range(STAGES)]
+    for stage, logits, bits, there in _decisions(table, documents):
+        found[stage].append((logits[:, there], bits[there]))
+    out = np.zeros((STAGES, CLASS_BITS, size, size + 1))
+    for stage, parts in enumerate(found):
+        if not parts:
+            continue
+        inputs = np.concatenate([x for x, _ in parts], axis=1).transpose(2, 0, 1).astype(float)
+        bits = np.concatenate([x for _, x in parts]).T
+        weights = np.full((CLASS_BITS, size), FIRST_WEIGHT)
+        for _ in range(NEWTON_STEPS):
+            chance = 1 / (1 + np.exp(-np.clip(np.einsum("dpn,dp->dn", inputs, weights), -30, 30)))
+            sharpness = (inputs * (chance * (1 - chance))[:, None]) @ inputs.transpose(0, 2, 1)
+            slope = np.einsum("dpn,dn->dp", inputs, bits - chance) - (weights - FIRST_WEIGHT)
+            weights = weights + np.linalg.solve(sharpness + np.eye(size), slope[..., None])[..., 0]
+        out[stage, ..., :size] = sharpness
+        out[stage, ..., size] = np.einsum("dpq,dq->dp", sharpness, weights)
+    return out
+
+
+def _joint_weights(fitted: np.ndarray) -> np.ndarray:
+    """The weights (stage, predictor, 1, 1, depth) that summed fits agree on."""
+    size = CONTEXTS + 1
+    weights = np.linalg.solve(fitted[..., :size] + np.eye(size), fitted[..., size:] + FIRST_WEIGHT)[..., 0]
+    return weights.transpose(0, 2, 1)[:, :, None, None].astype(np.float32)
+
+
+def _longest_first(documents: list[tuple[np.ndarray, np.ndarray]]) -> list[int]:
+    return sorted(range(len(documents)), key=lambda i: -len(documents[i][0]))
+
+
 @dataclass
 class MixingModel:
     """Everything a document's log10 probability is computed from."""
@@ -182,48 +256,46 @@ class MixingModel:
     spelling: Spelling
     rare_mass: np.ndarray
     spelled_share: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def from_counts(cls, vocabulary: Vocabulary, contexts: np.ndarray, spelled: np.ndarray) -> MixingModel:
+    def from_counts(cls, vocabulary: Vocabulary, contexts: np.ndarray, spelled: np.ndarray, weights: np.ndarray) -> MixingModel:
         leaves = contexts.reshape(CONTEXTS, -1, CLASSES)
         total = leaves[0].sum(axis=0).astype(float)
         known = np.bincount(vocabulary.classes[:-1], vocabulary.counts, CLASSES)
         rare = np.maximum(total - known, 0) + 1
         within = np.log10(vocabulary.counts / (known + rare)[vocabulary.classes[:-1]])
         spelling = Spelling.from_counts(spelled)
-        logits = np.stack([_node_logits(x, 0.4) for x in leaves])
         edges = [0.0, *(spelling.below(start) for start in vocabulary.starts[1:]), 1.0]
         spelled_share = np.ones(CLASSES)
         spelled_share[[i for _, i in vocabulary.bounds] or [0]] = np.maximum(np.diff(edges), 1e-12)
-        return cls(vocabulary, logits.ravel(), within, np.log10(rare / (known + rare)), spelling, np.log10(rare), np.log10(spelled_share))
+        return cls(vocabulary, _context_logits(contexts), within, np.log10(rare / (known + rare)), spelling, np.log10(rare), np.log10(spelled_share), weights)
 
     def new_words(self, words: list[bytes], classes: np.ndarray) -> tuple[np.ndarray, float]:
         """How many training tokens the spelling of each rare word is worth in its class, and the log10 chance of one such token each."""
         mass = self.rare_mass[classes]
         return np.array(self.spelling.log10(words)) + mass - self.spelled_share[classes], -float(mass.sum())
 
-    def log10(self, places: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> float:
-        """The log10 probability of a document's tokens, of a rare one that it is some rare word."""
+    def within_classes(self, places: np.ndarray, classes: np.ndarray) -> float:
+        """The log10 probability of a document's tokens given their classes, of a rare one that it is some rare word."""
         frequent = places >= 0
-        score = self.within[places[frequent]].sum() + self.rare[classes[~frequent]].sum()
-        rows = (rows + (np.arange(CONTEXTS) << CONTEXT_BITS)[:, None]) * CLASSES
-        weights = np.full((CONTEXTS + 1, 1, CLASS_BITS), FIRST_WEIGHT, np.float32)
-        seen = np.zeros((1, CLASSES))
-        loss = 0.0
-        for start in range(0, len(classes), WORDS_AT_ONCE):
-            own = classes[start : start + WORDS_AT_ONCE]
-            nodes = (own[:, None] >> SHIFTS) + FIRST_NODES
-            ones = ((own[:, None] >> (SHIFTS - 1)) & 1).astype(np.float32)
-            logits = np.empty((CONTEXTS + 1, *nodes.shape), np.float32)
-            self.logits.take(rows[:, start : start + WORDS_AT_ONCE, None] + nodes, out=logits[:-1], mode="clip")
-            _node_logits(seen, 0.3)[0].take(nodes, out=logits[-1], mode="clip")
-            mixed = (logits * weights).sum(axis=0)
+        return float(self.within[places[frequent]].sum() + self.rare[classes[~frequent]].sum())
+
+    def of_classes(self, documents: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The log10 probability of each document's classes, from these and their contexts."""
+        order = _longest_first(documents)
+        refined = np.zeros((CONTEXTS + 1, len(order), 1, CLASS_BITS), np.float32)
+        loss = np.zeros(len(order))
+        for stage, logits, bits, there in _decisions(self.logits, [documents[i] for i in order]):
+            left = len(there)
+            mixed = (logits * (self.weights[stage] + refined[:, :left])).sum(axis=0)
             small = np.exp(-np.abs(mixed))
-            loss += float((np.log1p(small) + np.maximum(mixed, 0) - ones * mixed).sum(dtype=np.float64))
-            error = ones - np.where(mixed > 0, 1, small) / (1 + small)
-            weights += RATE * (logits * error).sum(axis=1, keepdims=True)
-            seen += np.bincount(own, minlength=CLASSES)
-        return float(score) - loss / math.log(10)
+            loss[:left] += ((np.log1p(small) + np.maximum(mixed, 0) - bits * mixed) * there[..., None]).sum(axis=(1, 2), dtype=np.float64)
+            error = (bits - np.where(mixed > 0, 1, small) / (1 + small)) * there[..., None]
+            refined[:, :left] += RATE * (logits * error).sum(axis=2, keepdims=True)
+        out = np.empty(len(order))
+        out[order] = -loss / math.log(10)
+        return out
 
 
 def repeats(words: list[bytes]) -> tuple[Counter, float]:
@@ -310,6 +382,14 @@ def learn_mixing(training: DataFrame, counts: DataFrame) -> MixingModel:
                 found[i] += np.bincount(rows[i] * CLASSES + classes, minlength=size)
         yield from _parts(found.ravel())
 
+    def fit_weights(batches):
+        found = 0
+        for _, texts in slices(batches):
+            read = [shared.value.read(text)[2:] for text in texts]
+            found = found + _fitted_weights(others.value, [read[i] for i in _longest_first(read)])
+        if isinstance(found, np.ndarray):
+            yield pa.RecordBatch.from_pydict({"fitted": [found.tobytes()]})
+
     def count_spelling(batches):
         found = np.zeros(SPELLING_COUNTS, np.int64)
         for batch in batches:
@@ -318,10 +398,19 @@ def learn_mixing(training: DataFrame, counts: DataFrame) -> MixingModel:
         yield from _parts(found)
 
     schema = "part int, counts binary"
-    contexts = _summed(training.mapInArrow(count_contexts, schema), CONTEXTS * CLASSES << CONTEXT_BITS)
+    # Predictors that have counted a document look better on it than they are, so it teaches the weights first.
+    teaches = F.pmod(F.xxhash64(F.lit("weights"), F.coalesce("doc_id", F.lit(0))), F.lit(WEIGHT_FOLDS)) == 0
+    contexts = _summed(training.where(~teaches).mapInArrow(count_contexts, schema), CONTEXTS * CLASSES << CONTEXT_BITS)
+    others = context.broadcast(_context_logits(contexts))
+    fitted = np.zeros((STAGES, CLASS_BITS, CONTEXTS + 1, CONTEXTS + 2))
+    for (part,) in training.where(teaches).mapInArrow(fit_weights, "fitted binary").toLocalIterator():
+        fitted += np.frombuffer(part).reshape(fitted.shape)
+    others.destroy()
+    rest = _summed(training.where(teaches).mapInArrow(count_contexts, schema), CONTEXTS * CLASSES << CONTEXT_BITS)
+    contexts = np.minimum(contexts.astype(np.uint64) + rest, np.iinfo(np.uint32).max).astype(np.uint32)
     shared.destroy()
     spelled = _summed(counts.select("word").mapInArrow(count_spelling, schema), SPELLING_COUNTS)
-    return MixingModel.from_counts(vocabulary, contexts, spelled)
+    return MixingModel.from_counts(vocabulary, contexts, spelled, _joint_weights(fitted))
 
 
 def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -350,15 +439,16 @@ def score_documents(docs: DataFrame, folds: int = 10) -> DataFrame:
         types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64()), ("spelled", pa.float64())]))]
         for ids, documents in slices(batches):
             rows = []
-            for doc_id, text in zip(ids, documents, strict=True):
-                words, places, classes, contexts = vocabulary.read(text)
+            read = [vocabulary.read(text) for text in documents]
+            mixed = model.value.of_classes([x[2:] for x in read]).tolist()
+            for doc_id, text, (words, places, classes, _), of_classes in zip(ids, documents, read, mixed, strict=True):
                 frequent = places[places >= 0]
                 rare = [words[i] for i in np.flatnonzero(places < 0).tolist()]
                 distinct, repeated = repeats(rare)
                 own = dict(zip(rare, classes[places < 0].tolist(), strict=True))
                 spelled, drawn = model.value.new_words(list(own), np.array(list(own.values()), np.int64))
                 rare = list(zip(own, map(distinct.__getitem__, own), spelled.tolist(), strict=True))
-                scored = model.value.log10(places, classes, contexts) + repeated + drawn
+                scored = of_classes + model.value.within_classes(places, classes) + repeated + drawn
                 rows.append((doc_id, len(words), len(frequent), logs[frequent].sum(), scored, len(text), rare))
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
