@@ -19,6 +19,7 @@ from tillroll.llm.licence_scan import scan_licences
 from tillroll.llm.line_chunks import remove_repeated_chunks
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import held_out, learn_quality, quality_score
+from tillroll.llm.quality_rules import check_quality
 from tillroll.llm.repeated_bytes import remove_repeated_bytes
 from tillroll.llm.sentence_pieces import encode_and_decode
 from tillroll.llm.simhash import near_duplicate_groups
@@ -105,3 +106,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of each document."""
     groups = near_duplicate_groups(table(spark, folder, "documents"), shingle_words=3, bits=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules for each document, and whether it passes them all."""
+    checked = check_quality(table(spark, folder, "documents"))
+    failed = lambda *rules: F.arrays_overlap("failed", F.array(*map(F.lit, rules)))
+    return checked.select(
+        "doc_id",
+        *(f"measures.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        failed("words", "repeated_words").alias("base_failed"),
+        (F.size("failed") == 0).alias("kept"),
+        F.array_join("failed", ",").alias("failed_rules"),
+    )
