@@ -127,6 +127,17 @@ MART_ORDER: dict[str, tuple[tuple[str, bool], ...]] = {
 
 MART_NAMES: tuple[str, ...] = tuple(MART_ORDER)
 
+# The columns that tell the rows of each mart apart.
+MART_KEYS: dict[str, tuple[str, ...]] = {
+    "monthly_sales": ("order_year", "order_month"),
+    "category_sales": ("category",),
+    "top_products": ("product_id",),
+    "customer_summary": ("user_id",),
+    "order_status": ("order_status",),
+    "event_funnel": ("event_type",),
+    "city_sales": ("city",),
+}
+
 # Column types of each mart, for reading back a mart that is missing.
 MART_SCHEMAS: dict[str, str] = {
     "monthly_sales": "order_year int, order_month int, total_revenue double, total_orders bigint, avg_order_value double",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, events, identity, itemsets, learning, reviews, sales
+from tillroll.operators import approx, browsing, events, identity, itemsets, learning, reviews, sales
 from tillroll.plans.shop import ShopTables
 
 
@@ -233,6 +233,16 @@ def price_anomaly_lines(spark: SparkSession, source: str) -> DataFrame:
     return sales.price_anomaly_lines(ShopTables(spark, source).details)
 
 
+def order_last_touch(spark: SparkSession, source: str) -> DataFrame:
+    """Orders per month by the buyer's last browsing event in the week before."""
+    shop = ShopTables(spark, source)
+    return browsing.order_last_touch(shop.orders, shop.events)
+
+
+def also_viewed_products(spark: SparkSession, source: str) -> DataFrame:
+    """The five products whose viewers overlap most with each product's own."""
+    return browsing.also_viewed_products(ShopTables(spark, source).events)
+
 
 # Models and forecasts.
 

@@ -18,6 +18,7 @@ def order_current_state(spark: SparkSession, source: str) -> DataFrame:
     versions = shop.raw("shop_orders")
     apply_in_batches(table, versions, 4)
     apply_in_batches(table, versions, 1)
+    table.compact()
     return table.read()
 
 

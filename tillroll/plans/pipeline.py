@@ -16,10 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, marts, model, reports
+from tillroll.functions import cents_to_amount, sum_cents
+from tillroll.operators import cleaning, comparing, marts, model, purging, reports
 from tillroll.plans.shop import ShopTables
-from tillroll.session import new_work_dir, use_utc
-from tillroll.sources.storage import land_raw, raw_manifest, read_dataset, write_dataset
+from tillroll.session import new_work_dir, stored, use_utc
+from tillroll.sources.csv import read_raw_csv
+from tillroll.sources.replacing import finish_replacement, replace_datasets
+from tillroll.sources.storage import land_raw, raw_manifest, read_dataset, read_landed, write_dataset
 from tillroll.sources.tables import RAW_TABLES, check_raw_inputs, read_all_raw
 from tillroll.sources.versions import VersionedTable
 
@@ -81,6 +84,68 @@ def run_pipeline(spark: SparkSession, source: str, out: str) -> DataFrame:
     return audit.read()
 
 
+def run_pipeline_from_csv(spark: SparkSession, exports: str, out: str) -> DataFrame:
+    """The whole batch job from six header CSV exports, one folder each under ``exports``.
+
+    The exports are read whole into typed Parquet first, in the run's work folder.
+    One that is missing, malformed or lacks a declared column fails there, before
+    any published dataset is touched. Returns the audit.
+    """
+    use_utc(spark)
+    typed = new_work_dir(spark, "typed-exports")
+    tables = {name: read_raw_csv(spark, exports, name) for name in RAW_TABLES}
+    for name, rows in tables.items():
+        write_dataset(rows, f"{typed}/{name}")
+    return run_pipeline(spark, typed, out)
+
+
+#: The amount that each published dataset is controlled by; others have none.
+CONTROLLED = {
+    "order_details": "total_item_price",
+    "monthly_sales": "total_revenue",
+    "category_sales": "total_revenue",
+    "top_products": "total_revenue",
+    "city_sales": "total_revenue",
+    "customer_summary": "total_spent",
+    "order_status": "total_amount",
+}
+
+
+def control_totals(spark: SparkSession, out: str) -> DataFrame:
+    """(dataset, row_count, control_total) of the ten published datasets, read from storage."""
+    total = lambda name: cents_to_amount(sum_cents(CONTROLLED[name])) if name in CONTROLLED else F.lit(None).cast("double")
+    counts = [
+        read_dataset(spark, f"{out.rstrip('/')}/{name}").agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("row_count"), total(name).alias("control_total"))
+        for name in PUBLISHED
+    ]
+    return _union(counts)
+
+
+def compare_runs(spark: SparkSession, earlier: str, new: str) -> DataFrame:
+    """Per mart, how many keys the run published at ``new`` added, removed, changed and left as ``earlier`` has them."""
+    before, after = load_marts(spark, earlier), load_marts(spark, new)
+    counts = [comparing.compare_tables(before[name], after[name], keys).select(F.lit(name).alias("dataset"), "*") for name, keys in marts.MART_KEYS.items()]
+    return _union(counts)
+
+
+def purge_raw_zone(spark: SparkSession, raw_zone: str, since: str) -> DataFrame:
+    """Delete all rows of shoppers who have been inactive since the UTC time ``since``.
+
+    The five tables that name shoppers are replaced together, so a stop loses no
+    other row and the next run completes the deletion. Returns (table,
+    rows_before, rows_deleted).
+    """
+    use_utc(spark)
+    finish_replacement(spark, raw_zone)
+    raw = {name: read_landed(spark, raw_zone, name) for name in purging.PERSONAL}
+    gone = stored(purging.inactive_shoppers(raw, F.lit(since).cast("timestamp")), "inactive")
+    before = stored(_union([_count(rows, "before", name) for name, rows in raw.items()]), "before")
+    replace_datasets(spark, raw_zone, purging.without_shoppers(raw, gone))
+    after = _union([_count(read_landed(spark, raw_zone, name), "after", name) for name in purging.PERSONAL])
+    rows = lambda stage: F.sum(F.when(F.col("stage") == stage, F.col("row_count")))
+    return before.unionByName(after).groupBy(F.col("dataset").alias("table")).agg(rows("before").alias("rows_before"), (rows("before") - rows("after")).alias("rows_deleted"))
+
+
 def _audits(spark: SparkSession, out: str) -> VersionedTable:
     return VersionedTable(spark, f"{out.rstrip('/')}/row_counts", "stage string, dataset string, row_count long")
 
@@ -153,6 +218,13 @@ def raw_zone_manifest(spark: SparkSession, source: str) -> DataFrame:
     return raw_manifest(spark, zone)
 
 
+def purge_inactive_shoppers(spark: SparkSession, source: str, since: str = "2024-07-01") -> DataFrame:
+    """Land the raw exports, then delete what they hold about shoppers inactive since ``since``."""
+    zone = new_work_dir(spark, "raw-zone")
+    land_raw(spark, source, zone)
+    return purge_raw_zone(spark, zone, since)
+
+
 def etl_full_run(spark: SparkSession, source: str) -> DataFrame:
     """The whole batch job into a fresh output folder; the 21-row audit."""
     return run_pipeline(spark, source, new_work_dir(spark, "processed"))

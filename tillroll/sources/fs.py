@@ -48,7 +48,10 @@ def has_success_marker(spark: SparkSession, location: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, location: str) -> bool:
-    """True when at least one data file lies under ``location``; stops at the first."""
+    """True when at least one Parquet file lies under ``location``; stops at the first.
+
+    Hidden and marker files, and whatever lies in hidden folders, do not count.
+    """
     path, fs = _path_and_fs(spark, location)
     if not fs.exists(path):
         return False
@@ -56,7 +59,7 @@ def has_data_files(spark: SparkSession, location: str) -> bool:
     it = fs.listFiles(path, True)
     while it.hasNext():
         rel = str(it.next().getPath().toUri().getPath())[len(base):]
-        if not any(part.startswith(("_", ".")) for part in rel.split("/") if part and "=" not in part):
+        if rel.endswith(".parquet") and not any(part.startswith(("_", ".")) for part in rel.split("/") if part and "=" not in part):
             return True
     return False
 
@@ -65,3 +68,21 @@ def children(spark: SparkSession, location: str) -> list[str]:
     """Names of the files and folders directly under ``location``; none if it is missing."""
     path, fs = _path_and_fs(spark, location)
     return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file."""
+    path, fs = _path_and_fs(spark, location)
+    fs.create(path, True).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    path, fs = _path_and_fs(spark, source)
+    if not fs.rename(path, _path_and_fs(spark, target)[0]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller made earlier in the same run."""
+    path, fs = _path_and_fs(spark, location)
+    fs.delete(path, True)

@@ -10,12 +10,15 @@ unfinished write, which is an error rather than a silently partial table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.sources import fs
-from tillroll.sources.tables import RAW_SCHEMAS, RAW_TABLES, check_raw_inputs
+from tillroll.sources.replacing import current_location, replace_datasets
+from tillroll.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_all_raw
 
 
 class IncompleteDatasetError(RuntimeError):
@@ -40,47 +43,47 @@ def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A published dataset; empty (with ``schema``) when the folder is missing or empty.
 
-    Raises :class:`IncompleteDatasetError` for a folder whose write did not
-    finish; unreadable part files raise when the frame is evaluated.
+    Part files may have been written with different columns: they are matched by
+    name, and a part without a column has nulls there. The footer of every part
+    is read first, in parallel, so a corrupt part raises here. A folder whose
+    write did not finish raises :class:`IncompleteDatasetError`. Files that are
+    not Parquet are ignored. With ``schema`` its columns are returned, in order.
     """
+    if fs.exists(spark, f"{path.rstrip('/')}/_temporary"):
+        raise IncompleteDatasetError(f"dataset at {path} holds files of a write that did not finish")
     if not fs.has_data_files(spark, path):
         if schema is None:
             raise FileNotFoundError(f"no dataset at {path} and no schema to stand in for it")
         return spark.createDataFrame([], schema)
     if not fs.has_success_marker(spark, path):
         raise IncompleteDatasetError(f"dataset at {path} has no _SUCCESS marker; its write did not finish")
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    found = spark.read.options(pathGlobFilter="*.parquet", mergeSchema="true").parquet(path)
+    if schema is None:
+        return found
+    fields = spark.createDataFrame([], schema).schema.fields
+    return found.select(*((F.col(f.name) if f.name in found.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
 
 
 def land_raw(spark: SparkSession, source: str, raw_zone: str) -> DataFrame:
     """Copy the six raw exports from ``source`` into ``raw_zone``, one folder each.
 
-    All six are located before anything is written, so a missing export
-    leaves the raw zone untouched. Values and repeated rows are preserved
-    exactly. Returns (table, row_count) read back from the landed copies.
+    Values and repeated rows are preserved exactly. All six are replaced
+    together: if an export is missing or any part of one is corrupt, the raw
+    zone stays as it was. Returns (table, row_count) read back from the copies.
     """
-    locations = check_raw_inputs(spark, source)
-    for name in RAW_TABLES:
-        df = spark.read.schema(RAW_SCHEMAS[name]).parquet(locations[name])
-        write_dataset(df, f"{raw_zone.rstrip('/')}/{name}")
+    replace_datasets(spark, raw_zone, read_all_raw(spark, source))
     return landed_row_counts(spark, raw_zone)
 
 
+def read_landed(spark: SparkSession, raw_zone: str, name: str) -> DataFrame:
+    """One landed table, also while a stopped replacement waits to be put in place."""
+    return read_dataset(spark, current_location(spark, raw_zone, name), RAW_SCHEMAS[name])
+
+
 def landed_row_counts(spark: SparkSession, raw_zone: str) -> DataFrame:
     """(table, row_count) of every landed table."""
-    parts = [
-        read_dataset(spark, f"{raw_zone.rstrip('/')}/{name}", RAW_SCHEMAS[name])
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table"), "row_count")
-        for name in RAW_TABLES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts = [read_landed(spark, raw_zone, name).agg(F.lit(name).alias("table"), F.count(F.lit(1)).alias("row_count")) for name in RAW_TABLES]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def raw_manifest(spark: SparkSession, raw_zone: str) -> DataFrame:

@@ -84,9 +84,12 @@ def raw_location(spark: SparkSession, base: str, name: str) -> str:
     raise FileNotFoundError(f"raw table {name!r} not found under {base}")
 
 
-def check_columns(spark: SparkSession, location: str, name: str) -> None:
-    """Fail if the export at ``location`` cannot be read or lacks a declared column."""
-    own = set(spark.read.parquet(location).columns)
+def check_columns(spark: SparkSession, location: str, name: str, every_part: bool = False) -> None:
+    """Fail if the export at ``location`` cannot be read or lacks a declared column.
+
+    One part is opened, or with ``every_part`` all of them, in parallel.
+    """
+    own = set(spark.read.option("mergeSchema", str(every_part)).parquet(location).columns)
     lacking = [c for c in RAW_SCHEMAS[name].names if c not in own]
     if lacking:
         raise ValueError(f"raw table {name!r} at {location} has no column {', '.join(lacking)}")
@@ -100,7 +103,7 @@ def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def check_raw_inputs(spark: SparkSession, base: str, names=RAW_TABLES) -> dict[str, str]:
-    """Locate and open every input before anything is written.
+    """Locate every input and open each of its parts before anything is written.
 
     Fails if one is missing, unreadable or without a declared column.
     """
@@ -113,7 +116,7 @@ def check_raw_inputs(spark: SparkSession, base: str, names=RAW_TABLES) -> dict[s
     if missing:
         raise FileNotFoundError(f"missing raw exports under {base}: {', '.join(missing)}")
     for name, location in found.items():
-        check_columns(spark, location, name)
+        check_columns(spark, location, name, every_part=True)
     return found
 
 

@@ -154,10 +154,11 @@ def stream_windowed_event_counts(
 
 
 def stream_order_upsert(spark: SparkSession, source_folder: str, table: str, checkpoint: str) -> None:
-    """Merge each micro-batch of order versions into the current-order table."""
+    """Merge each micro-batch of order versions into the current-order table, then compact it."""
     state = OrderStateTable(spark, table)
     stream = read_stream(spark, source_folder, "shop_orders")
     _run(stream.writeStream.foreachBatch(lambda batch, _id: state.upsert(batch)), checkpoint)
+    state.compact()
 
 
 def hourly_order_totals(current: DataFrame) -> DataFrame:
