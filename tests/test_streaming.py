@@ -165,23 +165,38 @@ def test_csv_round_trip_keeps_timestamps(spark, tmp_path):
     assert back[0].updated_at == datetime(2024, 1, 1, 3, 4, 5, 123456)
 
 
-def test_daily_sales_survive_a_replayed_batch_and_an_unfinished_version(spark, small_dir, tmp_path):
+def test_daily_sales_survive_a_stop_and_touch_only_their_days(spark, small_dir, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
     from tillroll.plans.shop import ShopTables
+    from tillroll.streaming.daily import DailyTable
     from tillroll.streaming.incremental import DailySalesRefresher
 
     shop = ShopTables(spark, small_dir)
     refresher = DailySalesRefresher(spark, str(tmp_path / "daily"), shop.items, shop.products, shop.users)
-    orders = shop.raw("shop_orders")
+    orders = shop.raw("shop_orders").where("order_date is not null")
     rows = lambda: sorted(map(str, refresher.read().collect()))
-    refresher.apply(orders.where("order_id % 2 = 0"), 1)
+    refresher.apply(orders, 1)
     once = rows()
-    refresher.apply(orders.where("order_id % 2 = 0"), 1)
+    refresher.apply(orders, 1)
     assert once and rows() == once
-    # A write that stopped leaves a version without its success marker.
-    (tmp_path / "daily" / "daily" / "version=00000002").mkdir()
-    assert rows() == once
-    refresher.apply(orders.where("order_id % 2 = 1"), 2)
-    assert len(rows()) > len(once)
+
+    # All orders of one day move to another; the first try stops before the days are rewritten.
+    files = lambda: {p: p.stat().st_mtime_ns for p in (tmp_path / "daily" / "daily").rglob("*.parquet")}
+    day, other = refresher.read().select("sales_date").distinct().orderBy("sales_date").limit(2).collect()
+    later = F.col("updated_at") + F.expr("interval 1 year")
+    moved = orders.where(F.col("order_date").startswith(str(day[0]))).withColumn("order_date", F.lit(str(other[0]))).withColumn("updated_at", later)
+    before = files()
+    monkeypatch.setattr(DailyTable, "replace_days", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        refresher.apply(moved, 2)
+    monkeypatch.undo()
+    refresher.apply(moved, 2)
+    assert refresher.read().where(F.col("sales_date") == day[0]).isEmpty()
+    total = lambda found: sum(row["lines"] for row in found.collect())
+    assert total(refresher.read()) == sum(int(row.split("lines=")[1].split(",")[0]) for row in once)
+    changed = {p.parent.name for p, at in files().items() if before.get(p) != at}
+    assert changed == {f"day={day[0]}", f"day={other[0]}"}
 
 
 def test_landing_leaves_the_raw_zone_alone_when_an_export_is_bad(spark, small_dir, tmp_path):

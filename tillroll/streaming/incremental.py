@@ -3,11 +3,8 @@
 Order versions come in batches in updated_at order. For each batch the job
 finds the sales dates the batch's orders occupied before and after it,
 updates the current-order table, recomputes daily category sales for just
-those dates from the clean lines, products and shoppers, and publishes a
-new version of the daily table in which every other date keeps its stored
-rows. The daily table holds one row per (date, category), so rewriting it
-costs little next to the recomputation, which only reads the lines of the
-touched dates' orders.
+those dates from the clean lines, products and shoppers, and rewrites just
+those dates of the stored table.
 """
 
 from __future__ import annotations
@@ -15,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import parse_timestamp_text
 from tillroll.operators import cleaning, model, sales
 from tillroll.sources import fs
-from tillroll.sources.versions import VersionedTable
+from tillroll.streaming.daily import DailyTable, order_day, touched_days
 from tillroll.streaming.order_state import OrderStateTable
 
 DAILY_SCHEMA = (
@@ -26,12 +22,6 @@ DAILY_SCHEMA = (
 )
 
 
-def _sales_dates(orders: DataFrame) -> DataFrame:
-    return orders.select(F.to_date(parse_timestamp_text("order_date")).alias("sales_date")).where(
-        F.col("sales_date").isNotNull()
-    )
-
-
 class DailySalesRefresher:
     """Keeps ``folder/daily`` equal to daily category sales over the order
     versions seen so far, given the other clean tables."""
@@ -41,34 +31,20 @@ class DailySalesRefresher:
         self.folder = folder.rstrip("/")
         self.items, self.products, self.users = items, products, users
         self.state = OrderStateTable(spark, f"{self.folder}/current_orders")
-        self.daily = VersionedTable(spark, f"{self.folder}/daily", DAILY_SCHEMA)
+        self.daily = DailyTable(spark, f"{self.folder}/daily", DAILY_SCHEMA, "sales_date")
 
     def read(self) -> DataFrame:
-        """The newest complete version of the daily table."""
+        """The stored daily table."""
         return self.daily.read()
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Apply one batch of raw order versions as daily-table ``version``.
-
-        A version is computed from the one before it, so a replayed batch
-        changes nothing.
-        """
-        clean_batch = cleaning.valid_rows(batch, "shop_orders")
-        ids = clean_batch.select("order_id").distinct()
-        touched_path = f"{self.folder}/touched/version={version:08d}"
-        before = _sales_dates(self.state.read().join(ids, "order_id", "left_semi"))
-        if fs.has_data_files(self.spark, touched_path):
-            before = before.unionByName(self.spark.read.parquet(touched_path))
-        touched = before.unionByName(_sales_dates(clean_batch)).distinct().checkpoint(eager=True)
-        touched.write.mode("overwrite").parquet(touched_path)
-        self.state.upsert(clean_batch)
-
-        current = cleaning.clean_orders(self.state.read())
-        affected = current.withColumn("sales_date", F.to_date("order_date")).join(touched, "sales_date", "left_semi")
-        details = model.order_details(self.items, affected.drop("sales_date"), self.products, self.users)
-        fresh = sales.daily_category_sales(details)
-        previous = self.daily.read(below=version).join(touched, "sales_date", "left_anti")
-        self.daily.publish(previous.unionByName(fresh), version)
+    def apply(self, batch: DataFrame, number: int) -> None:
+        """Apply batch ``number`` of raw order versions; applying it again changes nothing."""
+        valid = cleaning.valid_rows(batch, "shop_orders")
+        days = touched_days(self.state, valid, f"{self.folder}/touched/batch={number:08d}")
+        self.state.upsert(valid)
+        affected = self.state.read().join(days, order_day() == F.col("day"), "left_semi")
+        details = model.order_details(self.items, cleaning.clean_orders(affected), self.products, self.users)
+        self.daily.replace_days(days, sales.daily_category_sales(details))
 
 
 def refresh_in_batches(
@@ -83,7 +59,7 @@ def refresh_in_batches(
     micros = shop_orders.withColumn("_us", F.unix_micros("updated_at"))
     cuts = micros.approxQuantile("_us", probs, 0.001)
     edges = [None, *cuts, None]
-    start = (refresher.daily.latest() or 0) + 1
+    start = len(fs.children(spark, f"{refresher.folder}/touched")) + 1
     for i in range(batches):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)

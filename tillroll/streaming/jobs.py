@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum, parse_timestamp_text, round_amount, trim_spaces
-from tillroll.operators.cleaning import keep_first
 from tillroll.sources import fs
-from tillroll.sources.versions import VersionedTable
 from tillroll.sources.tables import RAW_SCHEMAS
+from tillroll.streaming.daily import DailyTable, order_day, touched_days
 from tillroll.streaming.order_state import OrderStateTable
 
 BATCH_COLUMN = "_batch"
@@ -63,37 +62,28 @@ def normalised_events(stream: DataFrame) -> DataFrame:
 def ingest_events(spark: SparkSession, source_folder: str, table: str, checkpoint: str) -> None:
     """Append new clean events from the stream to the event table at ``table``.
 
-    Each micro-batch keeps the earliest-received copy per event_id, drops
-    ids already stored by earlier batches (so a redelivery is dropped however
-    late it comes), and writes its rows to its own batch partition with
-    overwrite, so replaying the batch rewrites the same rows. Rows are
-    written sorted by event_id, and the stored ids are read only within the
-    batch's id range, so Parquet row-group statistics skip stored files that
-    cannot hold a repeat.
+    The earliest-received copy of each event_id is stored, and a redelivery is
+    dropped however late it comes. Ids seen before are known from checkpointed
+    state keyed by event_id (RocksDB when no other store is configured), so a
+    batch costs what its own events cost, whatever the table holds. Each batch
+    overwrites its own partition, so a replay rewrites the same rows.
     """
-    table = table.rstrip("/")
+    _use_rocksdb_state(spark)
+    columns = RAW_SCHEMAS["user_events"].names
+    copy = F.struct("received_at", *(c for c in columns if c != "received_at"))
+    # The time of the micro-batch: an event is new if no copy came in an earlier one.
+    arrived = F.current_timestamp()
+    stream = normalised_events(read_stream(spark, source_folder, "user_events"))
+    seen = stream.withColumn("arrived", arrived).groupBy("event_id").agg(
+        F.min(copy).alias("first"), F.min("arrived").alias("since"), F.max("arrived").alias("last")
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = keep_first(batch, ["event_id"], ["received_at"])
-        low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
-        if low is not None and fs.has_data_files(spark, table):
-            stored = (
-                spark.read.parquet(table)
-                .where((F.col(BATCH_COLUMN) < batch_id) & F.col("event_id").between(low, high))
-                .select("event_id")
-            )
-            fresh = fresh.join(stored, "event_id", "left_anti")
-        (
-            fresh.withColumn(BATCH_COLUMN, F.lit(batch_id))
-            .sortWithinPartitions("event_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COLUMN)
-            .parquet(table)
-        )
+        fresh = batch.where("since = last").select(*(f"first.{c}" for c in columns), F.lit(batch_id).alias(BATCH_COLUMN))
+        writer = fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(BATCH_COLUMN).parquet(table.rstrip("/"))
 
-    stream = normalised_events(read_stream(spark, source_folder, "user_events"))
-    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    _run(seen.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 
 
 def read_event_table(spark: SparkSession, table: str) -> DataFrame:
@@ -174,42 +164,29 @@ def hourly_order_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def hourly_orders_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The table that :func:`stream_hourly_orders` keeps under ``folder``, one version per batch."""
-    return VersionedTable(spark, f"{folder.rstrip('/')}/hourly", "order_hour timestamp, orders bigint, amount double")
+def hourly_orders_table(spark: SparkSession, folder: str) -> DailyTable:
+    """The table that :func:`stream_hourly_orders` keeps under ``folder``."""
+    return DailyTable(spark, f"{folder.rstrip('/')}/hourly", "order_hour timestamp, orders bigint, amount double", "order_hour")
 
 
 def stream_hourly_orders(spark: SparkSession, source_folder: str, folder: str, checkpoint: str) -> None:
     """Keep orders and amount per order hour current as order versions arrive.
 
     Versions without a buyer are skipped, as in the clean orders. Each batch
-    first records the hours its orders occupied before and after the batch
-    (so a replay still knows the old hours), upserts the current-order
-    table, then recomputes just those hours and publishes the next
-    version of the hourly table, without hours left without orders.
+    first records the days its orders occupied before and after the batch
+    (so a replay still knows the old days), upserts the current-order table,
+    then recomputes the hours of just those days and rewrites them.
     """
     folder = folder.rstrip("/")
     state = OrderStateTable(spark, f"{folder}/current_orders")
     hourly = hourly_orders_table(spark, folder)
 
-    def hour_of(df: DataFrame) -> DataFrame:
-        return df.select(F.date_trunc("hour", parse_timestamp_text("order_date")).alias("order_hour")).where(
-            F.col("order_hour").isNotNull()
-        )
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("order_id").isNotNull() & F.col("user_id").isNotNull())
-        ids = batch.select("order_id").distinct()
-        touched_path = f"{folder}/touched/batch={batch_id}"
-        before = hour_of(state.read().join(ids, "order_id", "left_semi"))
-        if fs.has_data_files(spark, touched_path):
-            before = before.unionByName(spark.read.parquet(touched_path))
-        touched = before.unionByName(hour_of(batch)).distinct().checkpoint(eager=True)
-        touched.write.mode("overwrite").parquet(touched_path)
+        days = touched_days(state, batch, f"{folder}/touched/batch={batch_id}")
         state.upsert(batch)
-        fresh = hourly_order_totals(state.read()).join(touched, "order_hour", "left_semi")
-        kept = hourly.read(below=batch_id).join(touched, "order_hour", "left_anti")
-        hourly.publish(kept.unionByName(fresh), batch_id)
+        affected = state.read().join(days, order_day() == F.col("day"), "left_semi")
+        hourly.replace_days(days, hourly_order_totals(affected))
 
     stream = read_stream(spark, source_folder, "shop_orders")
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
