@@ -94,6 +94,22 @@ def test_packed_sequences_hold_every_token_once(docs, texts, empty):
     assert pack_documents(empty, path, end_id=2).count() == 0
 
 
+def test_words_are_encoded_as_by_the_library(spark):
+    from tillroll.llm.packing import _table, chunks_of
+
+    content = open(tokenizer("word_bpe_49k.json")).read()
+    library, table = Tokenizer.from_str(content), _table(content)
+    parts = "a B é É ß İ x́ Å 's 'S 日本 9 ½ - ### <|endoftext|> <| 🎉 ÷ Σ the Harbour ' \x85 \x1c \x1f".split(" ") + [" ", "\n", "\t", "\u3000", "\u0301", "aaaa"]
+    draw = random.Random(5)
+    for _ in range(1500):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 12)))
+        packed = table.join([chunks_of(text.encode())])[0]
+        assert np.frombuffer(packed, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="ends of words"):
+        pack_documents(docs, tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
 def test_licence_phrases_and_changed_notices(spark, empty):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and ASSOCIATED documentation files (the Software) to deal in the Software without any restriction"
     rows = [(1, "apache license, MIT license; GNU general public\nlicense"), (2, notice), (3, None), (4, "the license of apache"), (5, "mit mit license license")]

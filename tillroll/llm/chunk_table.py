@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from itertools import chain
+from typing import AnyStr
 
 #: Characters of distinct chunks a table holds before it starts afresh.
 MAX_CHARS = 7_000_000
@@ -17,12 +18,12 @@ MAX_CHARS = 7_000_000
 class ChunkTable:
     """``encode`` turns a list of chunks into their ids as little-endian 32-bit bytes."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], max_chars: int = MAX_CHARS) -> None:
+    def __init__(self, encode: Callable[[list[AnyStr]], Iterable[bytes]], max_chars: int = MAX_CHARS) -> None:
         self.encode, self.max_chars = encode, max_chars
-        self.known: dict[str, bytes] = {}
+        self.known: dict[AnyStr, bytes] = {}
         self.chars = 0
 
-    def join(self, documents: list[list[str]]) -> list[bytes]:
+    def join(self, documents: list[list[AnyStr]]) -> list[bytes]:
         """The packed ids of each document, given as its chunks in order."""
         if self.chars > self.max_chars:
             self.known, self.chars = {}, 0

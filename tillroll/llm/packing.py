@@ -9,6 +9,7 @@ that are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 from functools import lru_cache
@@ -23,35 +24,51 @@ from tokenizers import Tokenizer
 from tillroll.llm.chunk_table import ChunkTable
 from tillroll.llm.hilbert import hilbert_keys, to_cells
 from tillroll.llm.texts import id_and_bytes, slices
+from tillroll.llm.word_merges import WordMerges
 from tillroll.session import stored
 
 SEQUENCE_TOKENS = 4096
 BUCKETS = 4096
 DIMENSIONS = 4
 BITS = 12
-#: White space, or a place between a letter and the sentence mark after it; no token crosses either.
-CUT = re.compile(r"[ \n]|(?<=[a-zA-Z])(?=[.,](?:[ \n]|$))")
 #: Where lower-casing ASCII letters first could change a token: special tokens, and letters that may combine with what follows.
-CASED = re.compile(r"<\||[A-Z][^\x00-\u02ff]")
+CASED = re.compile(rb"<\||[A-Z][\xcc-\xff]")
+#: A word of lower-case Latin letters, which normalising leaves as it is, and the marks after it, which are a word of their own.
+PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=1)
 def _table(tokenizer: str) -> ChunkTable:
     """One table per worker process, so that later tasks find it filled."""
-    encoder = Tokenizer.from_str(tokenizer)
+    encoder, merges = Tokenizer.from_str(tokenizer), WordMerges(json.loads(tokenizer)["model"])
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = encoder.encode_batch_fast(chunks, add_special_tokens=False)
-        return [struct.pack(f"<{len(x)}I", *x.ids) for x in found]
+    def encode_any(chunks: list[bytes]) -> dict[bytes, bytes]:
+        found = encoder.encode_batch_fast([chunk.decode() for chunk in chunks], add_special_tokens=False)
+        return {chunk: struct.pack(f"<{len(x)}I", *x.ids) for chunk, x in zip(chunks, found, strict=True)}
+
+    def encode(chunks: list[bytes]) -> list[bytes]:
+        plain = [PLAIN.fullmatch(chunk if chunk.isascii() else chunk.decode().lower().encode()) for chunk in chunks]
+        words = list({found[1] for found in plain if found})
+        ids = dict(zip(words, merges.encode(words), strict=True)) if words else {}
+        others = encode_any(list({found[2] if found else chunk for found, chunk in zip(plain, chunks, strict=True)}))
+        return [ids[found[1]] + others[found[2]] if found else others[chunk] for found, chunk in zip(plain, chunks, strict=True)]
 
     return ChunkTable(encode)
 
 
-def chunks_of(text: bytes) -> list[str]:
-    """The text's chunks; the tokenizer ignores case, so ASCII letters are lower-cased for fewer distinct ones."""
-    plain = text.decode()
-    return CUT.split(plain if CASED.search(plain) else text.lower().decode())
+def check_tokenizer(tokenizer: str) -> None:
+    """Fail unless texts may be cut at white space, lower-cased, and encoded word by word."""
+    sample = "The Harbour's lamps\n\twere LIT, été; 42 boats... came (home)!"
+    ids = Tokenizer.from_str(tokenizer).encode(sample, add_special_tokens=False).ids
+    ends = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+    if not ends or struct.pack(f"<{len(ids)}I", *ids) != _table(tokenizer).join([chunks_of(sample.encode())])[0]:
+        raise ValueError("packing needs a tokenizer that ignores case and white space and marks the ends of words")
+
+
+def chunks_of(text: bytes) -> list[bytes]:
+    """The text's words; the tokenizer ignores case, so ASCII letters are lower-cased for fewer distinct ones."""
+    return (text if CASED.search(text) else text.lower()).split()
 
 
 def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
@@ -64,7 +81,9 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, packed ``ids`` closed by ``end_id``, and the curve's ``key``."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text())
+    content = Path(tokenizer_path).read_text()
+    check_tokenizer(content)
+    tokenizer = docs.sparkSession.sparkContext.broadcast(content)
     end = struct.pack("<I", end_id)
 
     def encode(batches):
