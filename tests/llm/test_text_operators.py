@@ -212,6 +212,39 @@ def test_repeated_runs_of_lines_go_whole_in_any_surroundings(spark):
     assert [found[i].n_removed for i in range(len(texts))] == [len(x) - len(y) for x, y in zip(texts, want, strict=True)]
 
 
+def test_line_chunks_match_a_search(spark):
+    """Code that shares only brackets and blank lines keeps them; odd columns and repeated rows are no trouble."""
+    draw = random.Random(2)
+    lines = ["a = 1", "b = 2", "c()", "}", "", "});", "d", "e f", "g", "h"]
+    texts = {i: "\n".join(draw.choices(lines, k=draw.randint(1, 14))) for i in range(60)}
+    texts[900] = "def one() {\n  x {\n}\n}\n\n\nend one"
+    texts[901] = "def two() {\n  y {\n}\n}\n\n\nend two"
+    texts[902], texts[903] = "\n".join(f"long {i}" for i in range(30_000)), "x\n" + "\n".join(f"long {i}" for i in range(30_000)) + "\n}"
+
+    first: dict[tuple[str, str], tuple[int, int]] = {}
+    want = {}
+    for doc_id in sorted(texts):
+        split, gone = texts[doc_id].split("\n"), set()
+        for i, pair in enumerate(zip(split, split[1:])):
+            place = first.setdefault(pair, (doc_id, i))
+            if place != (doc_id, i):
+                gone |= {i + 1} if place == (doc_id, i - 1) else {i, i + 1}
+        for start in [i for i in gone if i - 1 not in gone]:
+            end = next(i for i in range(start, len(split) + 1) if i not in gone)
+            solid = [i for i in range(start, end) if re.search(r"\w", split[i])]
+            gone -= set(range(start, end)) - set(range(solid[0], solid[-1] + 1)) if len(solid) > 1 else set(range(start, end))
+        want[doc_id] = "\n".join(x for i, x in enumerate(split) if i not in gone), len(gone)
+    assert want[901] == (texts[901], 0) and want[903] == ("x\n}", 30_000)
+
+    rows = [(i, t, "c", 7) for i, t in texts.items()]
+    docs = spark.createDataFrame([*rows, rows[5]], "doc_id long, text string, lines string, n_lines int").repartition(4)
+    found = remove_repeated_chunks(docs)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    got = found.collect()
+    assert len(got) == len(rows) + 1 and all(r["lines"] == "c" for r in got)
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in got if r["doc_id"] != 5} == {i: x for i, x in want.items() if i != 5}
+
+
 def test_quality_is_learned_from_positives_alone(spark):
     draw = random.Random(9)
     good = lambda: " ".join(draw.choices("the sea was calm and a small boat came in with the tide".split(), k=60)).capitalize() + "."

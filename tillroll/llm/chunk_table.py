@@ -8,7 +8,8 @@ before, so a table from chunk to packed ids saves nearly all encoding.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import chain
+from itertools import accumulate, chain, compress, count
+from operator import not_
 from typing import AnyStr
 
 #: Characters of distinct chunks a table holds before it starts afresh.
@@ -26,8 +27,16 @@ class ChunkTable:
     def join(self, documents: list[list[AnyStr]]) -> list[bytes]:
         """The packed ids of each document, given as its chunks in order."""
         if self.chars > self.max_chars:
-            self.known, self.chars = {}, 0
-        new = list(set(chain.from_iterable(documents)).difference(self.known))
+            self.known.clear()
+            self.chars = 0
+        every = list(chain.from_iterable(documents))
+        found = list(map(self.known.get, every))
+        # A chunk without ids looks like a new one, which is rare and does no harm.
+        places = list(compress(count(), map(not_, found)))
+        new = list({every[i] for i in places})
         self.known.update(zip(new, self.encode(new), strict=True))
         self.chars += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in documents]
+        for i in places:
+            found[i] = self.known[every[i]]
+        ends = list(accumulate(map(len, documents)))
+        return [b"".join(found[a:b]) for a, b in zip([0, *ends], ends)]

@@ -31,8 +31,8 @@ SEQUENCE_TOKENS = 4096
 BUCKETS = 4096
 DIMENSIONS = 4
 BITS = 12
-#: Where lower-casing ASCII letters first could change a token: special tokens, and letters that may combine with what follows.
-CASED = re.compile(rb"<\||[A-Z][\xcc-\xff]")
+#: Letters that may combine with what follows. Lower-casing them first could change a token, as it could a special token.
+COMBINING = re.compile(rb"[A-Z][\xcc-\xff]")
 #: A word of lower-case Latin letters, which normalising leaves as it is, and the marks after it, which are a word of their own.
 PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -49,12 +49,16 @@ def _table(tokenizer: str) -> ChunkTable:
 
     def encode(chunks: list[bytes]) -> list[bytes]:
         plain = [PLAIN.fullmatch(chunk if chunk.isascii() else chunk.decode().lower().encode()) for chunk in chunks]
-        words = list({found[1] for found in plain if found})
-        ids = dict(zip(words, merges.encode(words), strict=True)) if words else {}
+        # Most words with a mark after them are known without it.
+        words = {found[1] for found in plain if found}
+        ids = {word: found for word in words if (found := table.known.get(word))}
+        new = list(words - ids.keys())
+        ids.update(zip(new, merges.encode(new), strict=True) if new else ())
         others = encode_any(list({found[2] if found else chunk for found, chunk in zip(plain, chunks, strict=True)}))
         return [ids[found[1]] + others[found[2]] if found else others[chunk] for found, chunk in zip(plain, chunks, strict=True)]
 
-    return ChunkTable(encode)
+    table = ChunkTable(encode)
+    return table
 
 
 def check_tokenizer(tokenizer: str) -> None:
@@ -68,14 +72,18 @@ def check_tokenizer(tokenizer: str) -> None:
 
 def chunks_of(text: bytes) -> list[bytes]:
     """The text's words; the tokenizer ignores case, so ASCII letters are lower-cased for fewer distinct ones."""
-    return (text if CASED.search(text) else text.lower()).split()
+    cased = b"<|" in text or not text.isascii() and COMBINING.search(text)
+    return (text if cased else text.lower()).split()
 
 
 def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     """Hilbert keys of documents given as token ids."""
     axes = np.random.default_rng(0).normal(size=(BUCKETS, DIMENSIONS))
-    counts = np.stack([np.log1p(np.bincount(ids % BUCKETS, minlength=BUCKETS)) for ids in documents])
-    points = counts @ axes / np.linalg.norm(counts, axis=1)[:, None]
+    counts = np.stack([np.bincount(ids % BUCKETS, minlength=BUCKETS) for ids in documents])
+    filled = counts.nonzero()
+    weights = np.zeros(counts.shape)
+    weights[filled] = np.log1p(counts[filled])
+    points = weights @ axes / np.linalg.norm(weights, axis=1)[:, None]
     return hilbert_keys(to_cells(points, BITS, -3, 3), BITS)
 
 

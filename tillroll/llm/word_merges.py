@@ -27,11 +27,13 @@ class WordMerges:
         keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs])
         self.rank = np.argsort(keys, kind="stable").astype(np.int32)
         self.keys = keys[self.rank]
-        self.merged = np.array([ids[a + b] for a, b in pairs])
-        self.inner, self.last = (np.array([ids[CHARACTERS[byte] + tail] for byte in range(256)]) for tail in ("", end))
+        self.merged = np.array([ids[a + b] for a, b in pairs], np.int32)
+        self.inner, self.last = (np.array([ids[CHARACTERS[byte] + tail] for byte in range(256)], np.int32) for tail in ("", end))
+        # Ranks of every two bytes, within a word and at its end.
+        self.pairs = np.stack([self._ranks(np.repeat(self.inner, 256), np.tile(after, 256)) for after in (self.inner, self.last)])
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.rank[at], NONE)
 
@@ -42,11 +44,13 @@ class WordMerges:
         ends = np.cumsum(sizes) - 1
         ids = self.inner[letters]
         ids[ends] = self.last[letters[ends]]
-        found = np.full(len(letters), -1, np.int64)
-        place, word = np.arange(len(letters)), np.repeat(np.arange(len(words)), sizes)
+        found = np.full(len(letters), -1, np.int32)
+        place, word = np.arange(len(letters), dtype=np.int32), np.repeat(np.arange(len(words), dtype=np.int32), sizes)
         # The rank of each symbol with the next one of its word.
-        rank = np.append(self._ranks(ids[:-1], ids[1:]), NONE)
-        rank[ends] = NONE
+        two = letters.astype(np.int32) << 8 | np.append(letters[1:], 0)
+        rank = self.pairs[0][two]
+        before = ends[sizes > 1] - 1
+        rank[before], rank[ends] = self.pairs[1][two[before]], NONE
         while len(ids):
             starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(starts, len(ids)))
