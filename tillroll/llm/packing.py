@@ -9,6 +9,7 @@ that are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import gc
 import json
 import re
 import struct
@@ -33,14 +34,16 @@ DIMENSIONS = 4
 BITS = 12
 #: Letters that may combine with what follows. Lower-casing them first could change a token, as it could a special token.
 COMBINING = re.compile(rb"[A-Z][\xcc-\xff]")
-#: A word of lower-case Latin letters, which normalising leaves as it is, and the marks after it, which are a word of their own.
-PLAIN = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)")
+#: On each line a word of lower-case Latin letters, which normalising leaves as it is, and the marks after it, which are a word of their own; or anything else.
+PLAIN = re.compile(rb"(?m)^(?:((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]*)|.+)$")
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 @lru_cache(maxsize=1)
 def _table(tokenizer: str) -> ChunkTable:
     """One table per worker process, so that later tasks find it filled."""
+    # The long lists of words below hold no cycles, so they need not be searched for any so often.
+    gc.set_threshold(200_000)
     encoder, merges = Tokenizer.from_str(tokenizer), WordMerges(json.loads(tokenizer)["model"])
 
     def encode_any(chunks: list[bytes]) -> dict[bytes, bytes]:
@@ -48,14 +51,14 @@ def _table(tokenizer: str) -> ChunkTable:
         return {chunk: struct.pack(f"<{len(x)}I", *x.ids) for chunk, x in zip(chunks, found, strict=True)}
 
     def encode(chunks: list[bytes]) -> list[bytes]:
-        plain = [PLAIN.fullmatch(chunk if chunk.isascii() else chunk.decode().lower().encode()) for chunk in chunks]
+        plain = PLAIN.findall(b"\n".join(chunks).decode().lower().encode())
         # Most words with a mark after them are known without it.
-        words = {found[1] for found in plain if found}
+        words = {word for word, _ in plain if word}
         ids = {word: found for word in words if (found := table.known.get(word))}
         new = list(words - ids.keys())
         ids.update(zip(new, merges.encode(new), strict=True) if new else ())
-        others = encode_any(list({found[2] if found else chunk for found, chunk in zip(plain, chunks, strict=True)}))
-        return [ids[found[1]] + others[found[2]] if found else others[chunk] for found, chunk in zip(plain, chunks, strict=True)]
+        others = encode_any(list({marks if word else chunk for (word, marks), chunk in zip(plain, chunks, strict=True)}))
+        return [ids[word] + others[marks] if word else others[chunk] for (word, marks), chunk in zip(plain, chunks, strict=True)]
 
     table = ChunkTable(encode)
     return table
@@ -76,14 +79,19 @@ def chunks_of(text: bytes) -> list[bytes]:
     return (text if cased else text.lower()).split()
 
 
+@lru_cache(maxsize=1)
+def _axes() -> np.ndarray:
+    return np.random.default_rng(0).normal(size=(BUCKETS, DIMENSIONS))
+
+
 def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
-    """Hilbert keys of documents given as token ids."""
-    axes = np.random.default_rng(0).normal(size=(BUCKETS, DIMENSIONS))
-    counts = np.stack([np.bincount(ids % BUCKETS, minlength=BUCKETS) for ids in documents])
-    filled = counts.nonzero()
-    weights = np.zeros(counts.shape)
-    weights[filled] = np.log1p(counts[filled])
-    points = weights @ axes / np.linalg.norm(weights, axis=1)[:, None]
+    """Hilbert keys of documents given as token ids, of which each has one at least."""
+    first = np.arange(len(documents)) * BUCKETS
+    counts = np.bincount(np.concatenate(documents) % BUCKETS + np.repeat(first, [len(ids) for ids in documents]), minlength=len(first) * BUCKETS)
+    filled = np.flatnonzero(counts)
+    starts, weights = np.searchsorted(filled, first), np.log1p(counts[filled])[:, None]
+    sums = np.add.reduceat(weights * _axes()[filled % BUCKETS], starts)
+    points = sums / np.sqrt(np.add.reduceat(weights**2, starts))
     return hilbert_keys(to_cells(points, BITS, -3, 3), BITS)
 
 
