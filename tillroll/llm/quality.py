@@ -91,19 +91,21 @@ def _features(batches):
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
-    """Fit on documents labelled good and on documents without a label.
+    """Fit on documents labelled good and on documents of any kind, whose labels are not used.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); the class prior
     is the share of good among all labelled rows that may be learned from.
     Held-out rows are never used. At most ``sample`` documents of each kind,
-    taken in order of a hash of their id, are fitted on.
+    taken in order of a hash of their id, are fitted on. Repeated ids count
+    once, columns with other names take no part, and without any documents or
+    good labels every score is one half.
     """
     known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     prior = known.agg(F.avg("quality")).first()[0] or 0.0
     by_hash = [F.xxhash64("doc_id"), "doc_id"]
     good = known.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct().orderBy(*by_hash).limit(sample)
-    unlabelled = docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).join(labels, "doc_id", "left_anti")
-    mixed = unlabelled.distinct().select("doc_id", F.lit(False).alias("good")).orderBy(*by_hash).limit(sample)
+    # Labelled documents are part of the text at large, and may be all there is.
+    mixed = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id").distinct().select("doc_id", F.lit(False).alias("good")).orderBy(*by_hash).limit(sample)
     # Never more than twice the sample of ids.
     chosen = F.broadcast(good.unionByName(mixed))
     picked = id_and_bytes(docs).join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").mapInArrow(_features, "doc_id long, features binary")
