@@ -2,12 +2,17 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame; its rows
 are written as Parquet and read back as the next stage's ``docs``. All but
-the last return the columns they were given, with ``n_chars`` kept true.
+the last return the columns they were given, whatever their names, with
+``n_chars`` kept true.
+
+Empty tables give no rows. Null and empty texts are scored like others. Rows
+equal in ``doc_id`` and text are cut alike and stay or go together; rows without
+a ``doc_id`` are never taken for copies.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.line_chunks import remove_repeated_chunks
@@ -23,10 +28,23 @@ LEAST_QUALITY = 0.3
 END_OF_DOCUMENT = 2
 
 
-def _with_text(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """The columns of ``like``, with character counts that fit the texts."""
-    counted = docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in like.columns else docs
-    return counted.select(*like.columns)
+#: Stands for a replacement character that a text has itself, while those of cut characters are removed.
+OWN, LITERAL = "\ue0000", "\ue0001"
+
+
+def _with_text(cut: DataFrame, text: Column, others: str, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` with a new ``text`` and a count of its characters; the rest comes from the struct ``others``."""
+    cut = cut.select(text.alias("text"), others)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*(new.get(c, F.col(f"{others}.`{c}`")).alias(c) for c in like.columns))
+
+
+def _whole_characters(kept: Column) -> Column:
+    """Bytes as text, without what cuts have left of characters."""
+    text = kept.cast("string")
+    marked = F.replace(F.replace(text, F.lit("\ue000"), F.lit(LITERAL)), F.lit("\ufffd"), F.lit(OWN))
+    whole = F.replace(F.make_valid_utf8(marked), F.lit("\ufffd"), F.lit(""))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.replace(whole, F.lit(OWN), F.lit("\ufffd")), F.lit(LITERAL), F.lit("\ue000")))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +55,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the runs of lines that an earlier document has."""
-    return _with_text(remove_repeated_chunks(docs), docs)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    return _with_text(remove_repeated_chunks(docs.select("doc_id", "text", others)), F.col("text"), "others", docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,10 +68,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the 50-byte strings that an earlier document has."""
-    cut = remove_repeated_bytes(docs)
-    # A cut may fall within a character; what is left of one goes too.
-    whole = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    return _with_text(cut.select(whole.otherwise(F.col("kept").cast("string")).alias("text"), "doc_id", *(f"others.{c}" for c in docs.columns if c not in ("text", "doc_id"))), docs)
+    return _with_text(remove_repeated_bytes(docs), _whole_characters(F.col("kept")), "others", docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
