@@ -141,6 +141,11 @@ def test_raw_landing_and_manifest_keep_every_row(spark, small_dir):
     assert (manifest["file_count"] >= 1).all() and (manifest["total_bytes"] > 0).all()
 
 
+def test_lift_is_the_same_both_ways(spark, mid_dir):
+    lift = {(r["category_a"], r["category_b"]): r["lift"] for r in analysis.category_affinity_lift(spark, mid_dir).collect()}
+    assert lift and all(lift[b, a] == value for (a, b), value in lift.items())
+
+
 def test_missing_export_fails_before_landing(spark, tmp_path, small_dir):
     partial = tmp_path / "partial"
     partial.mkdir()

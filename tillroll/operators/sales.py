@@ -450,7 +450,8 @@ def category_affinity_lift(details: DataFrame) -> DataFrame:
         "orders_together",
         (F.col("orders_together") / total).alias("support"),
         confidence.alias("confidence"),
-        (confidence / (F.col("n_b") / total)).alias("lift"),
+        # The same for either order of the two, to the last bit.
+        (F.col("orders_together").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
     )
 
 
