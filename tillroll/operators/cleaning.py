@@ -176,14 +176,9 @@ def clean_products(products: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(shop_orders: DataFrame) -> DataFrame:
-    """Order headers with order and buyer, each order at its latest version.
-
-    order_date text becomes a timestamp (null when not a valid time in one of
-    the export layouts); order_status is trimmed and upper-cased.
-    """
-    s = survivors(shop_orders, "shop_orders")
-    return s.select(
+def normalised_orders(shop_orders: DataFrame) -> DataFrame:
+    """Order versions with their time parsed and their status trimmed and upper-cased."""
+    return shop_orders.select(
         "order_id",
         "user_id",
         parse_timestamp_text("order_date").alias("order_date"),
@@ -193,6 +188,15 @@ def clean_orders(shop_orders: DataFrame) -> DataFrame:
     )
 
 
+def clean_orders(shop_orders: DataFrame) -> DataFrame:
+    """Order headers with order and buyer, each order at its latest version.
+
+    order_date text becomes a timestamp (null when not a valid time in one of
+    the export layouts); order_status is trimmed and upper-cased.
+    """
+    return normalised_orders(survivors(shop_orders, "shop_orders"))
+
+
 def clean_order_items(order_lines: DataFrame) -> DataFrame:
     """Order lines with order and product, one per order_item_id.
 

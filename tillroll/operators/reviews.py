@@ -1,4 +1,4 @@
-"""Review analyses over reviews_with_products and clean reviews."""
+"""Review analyses over reviews_with_products, clean reviews and the sales fact."""
 
 from __future__ import annotations
 
@@ -52,3 +52,32 @@ def review_word_counts(reviews: DataFrame, k: int = 20) -> DataFrame:
     w = Window.partitionBy("stars").orderBy(F.col("review_count").desc(), F.col("word").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("stars", F.col("rank").cast("int"), "word", "review_count")
+
+
+def verified_reviews(reviews: DataFrame, details: DataFrame) -> DataFrame:
+    """Each clean review with the latest purchase of the product by its author up to that day.
+
+    Cancelled orders verify nothing, returned ones do. Purchases are first cut to
+    one per buyer, product and day, so a review meets no more of them than there
+    are days, however often the product was bought.
+    """
+    bought = details.where(F.col("order_date").isNotNull() & ~F.col("order_status").eqNullSafe("CANCELLED"))
+    days = bought.groupBy("user_id", "product_id", F.to_date("order_date").alias("bought_on")).agg(
+        F.max(F.struct("order_date", "order_id")).alias("purchase")
+    )
+    written = reviews.select("review_id", "product_id", "user_id", "rating", F.to_date("review_date").alias("written_on"))
+    same = [written[c] == days[c] for c in ("user_id", "product_id")]
+    matched = written.join(days, [*same, F.col("bought_on") <= F.col("written_on")], "left")
+    return (
+        matched.groupBy("review_id", written["product_id"], written["user_id"], "rating", "written_on")
+        .agg(F.max("purchase").alias("purchase"))
+        .select(
+            "review_id",
+            "product_id",
+            "user_id",
+            "rating",
+            F.col("purchase").isNotNull().alias("verified"),
+            "purchase.order_id",
+            F.date_diff("written_on", F.to_date("purchase.order_date")).alias("days_after_purchase"),
+        )
+    )

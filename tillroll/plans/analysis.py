@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, browsing, events, identity, itemsets, learning, reviews, sales
+from tillroll.operators import approx, browsing, buyer_history, events, identity, itemsets, learning, reviews, sales
 from tillroll.plans.shop import ShopTables
 
 
@@ -244,6 +244,18 @@ def also_viewed_products(spark: SparkSession, source: str) -> DataFrame:
     return browsing.also_viewed_products(ShopTables(spark, source).events)
 
 
+def verified_reviews(spark: SparkSession, source: str) -> DataFrame:
+    """Clean reviews, marked if their author had bought the product by then."""
+    shop = ShopTables(spark, source)
+    return reviews.verified_reviews(shop.reviews, shop.details)
+
+
+def monthly_buyer_features(spark: SparkSession, source: str) -> DataFrame:
+    """Every buyer at each month end by what was known then."""
+    shop = ShopTables(spark, source)
+    return buyer_history.monthly_buyer_features(shop.raw("shop_orders"), shop.events)
+
+
 # Models and forecasts.
 
 

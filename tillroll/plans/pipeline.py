@@ -13,11 +13,13 @@ compact Parquet with column pruning.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import cents_to_amount, sum_cents
-from tillroll.operators import cleaning, comparing, marts, model, purging, reports
+from tillroll.operators import anonymising, cleaning, comparing, marts, model, purging, reports
 from tillroll.plans.shop import ShopTables
 from tillroll.session import new_work_dir, stored, use_utc
 from tillroll.sources.csv import read_raw_csv
@@ -244,3 +246,15 @@ def partitioned_sales_export(spark: SparkSession, source: str) -> DataFrame:
     """Export the sales fact partitioned by month; rows per partition."""
     details = ShopTables(spark, source).details
     return export_partitioned_sales(spark, details, new_work_dir(spark, "sales-by-month"))
+
+
+def anonymised_sales_export(spark: SparkSession, source: str, secret: str | None = None) -> DataFrame:
+    """Publish the sales lines for outside analysts, without personal data.
+
+    Buyers have the same code in two exports made with the same ``secret``; by
+    default each export draws its own and forgets it.
+    """
+    path = new_work_dir(spark, "anonymised-sales")
+    sold = stored(ShopTables(spark, source).details.select(*anonymising.USED), "sold-lines")
+    write_dataset(anonymising.anonymised_sales(sold, secret or secrets.token_hex(32)), path)
+    return read_dataset(spark, path)
