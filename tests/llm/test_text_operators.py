@@ -12,6 +12,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -139,6 +140,29 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts, empty):
     assert near_duplicate_groups(empty).count() == 0
 
 
+def test_links_are_found_in_parts_that_span_batches():
+    from tillroll.llm.simhash import _link
+
+    draw = np.random.default_rng(9)
+    part = np.sort(draw.choice([3, 4, 5, 900, 901], 200, p=[0.6, 0.2, 0.1, 0.05, 0.05]))
+    values = np.unique(draw.choice(2**12, 400))[:200]
+    draw.shuffle(values)
+    table = pa.table({"part": part, "fingerprint": values, "doc_id": np.arange(200)})
+    near = lambda a, b: part[a] == part[b] and int(values[a] ^ values[b]).bit_count() <= 2
+    want = list(range(200))
+    for a in range(200):
+        for b in range(a):
+            if near(a, b):
+                want = [want[a] if x == want[b] else x for x in want]
+    for rows in (1, 7, 200):
+        root = list(range(200))
+        for batch in _link(2)(iter([*table.to_batches(max_chunksize=rows), table.to_batches()[0][:0]])):
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+                assert want[a] == want[b]
+                root = [root[a] if x == root[b] else x for x in root]
+        assert len(set(root)) == len(set(want))
+
+
 def test_near_fingerprints_link_across_blocks():
     from tillroll.llm.simhash import spanning_links
 

@@ -43,6 +43,20 @@ def test_exact_products_with_ties(spark, table, vectors):
     assert exact_top_products(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0, 20).count() == 0
 
 
+@pytest.mark.parametrize("size", [3e6, 2e8])
+def test_large_products_stay_exact(spark, size):
+    draw = np.random.default_rng(6)
+    made = {i: (draw.normal(size=8) * size / 64).tolist() for i in range(300)} | {300: [size / 64] * 8, 301: [size / 64] * 8}
+    whole = {i: [int(np.floor(x * 64)) for x in v] for i, v in made.items()}
+    frame = spark.createDataFrame(list(made.items()), "vec_id long, embedding array<double>")
+    want = {
+        (q, rank, i, score)
+        for q in range(0, 302, 20)
+        for rank, (i, score) in enumerate(best({i: sum(a * b for a, b in zip(whole[q], v, strict=True)) for i, v in whole.items() if i != q}, 20), 1)
+    }
+    assert {tuple(r) for r in exact_top_products(frame, F.col("vec_id") % 20 == 0, 20).collect()} == want
+
+
 def test_neighbours_reach_recall(spark, table, vectors):
     unit = {i: np.array(v, float) / np.linalg.norm(v) for i, v in vectors.items()}
     want = {(q, i) for q in unit if q % 50 == 0 for i, _ in best({i: round(float(unit[q] @ v), 12) for i, v in unit.items() if i != q}, 5)}

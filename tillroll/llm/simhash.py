@@ -3,6 +3,7 @@
 Fingerprints that differ in at most ``MAX_BITS`` bits of four 16-bit blocks
 agree in at least two blocks, so each distinct fingerprint is sent to the
 parts of its six block pairs and every link is found in one of them. A part
+holds those that agree in one pair of blocks, has an index of its own, and
 sorts its fingerprints by Gray rank, which puts those sharing bit patterns
 side by side, and builds a tree: a node keeps the bits all its members share
 and its parent does not have. A search adds up the differences on the way
@@ -121,14 +122,27 @@ def spanning_links(values: np.ndarray, bits: int) -> list[tuple[int, int]]:
 
 
 def _link(bits: int):
+    """Links within each part, from rows sorted by part."""
+
+    def links(part: np.ndarray, values: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = np.append(starts[1:], len(part))
+        found = [np.empty((0, 2), np.int64)]
+        for start, end in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist(), strict=True):
+            near = spanning_links(values[start:end].view(np.uint64), bits)
+            found.append(documents[start:end][np.array(near, np.int64).reshape(-1, 2)])
+        return pa.RecordBatch.from_pydict(dict(zip("ab", np.concatenate(found).T.copy(), strict=True)))
+
     def link(batches):
-        batches = list(batches)
-        if batches:
-            part = pa.Table.from_batches(batches)
-            values, first = np.unique(part["fingerprint"].to_numpy(), return_index=True)
-            documents = part["doc_id"].to_numpy()[first]
-            links = np.array(spanning_links(values.view(np.uint64), bits), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_pydict({"a": documents[links[:, 0]], "b": documents[links[:, 1]]})
+        rest = [np.empty(0, np.int64)] * 3
+        for batch in batches:
+            if len(batch):
+                columns = [np.concatenate([held, new.to_numpy()]) for held, new in zip(rest, batch.columns, strict=True)]
+                # The last part may go on in the next batch.
+                whole = int(np.searchsorted(columns[0], columns[0][-1]))
+                yield links(*(x[:whole] for x in columns))
+                rest = [x[whole:] for x in columns]
+        yield links(*rest)
 
     return link
 
@@ -148,9 +162,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, b
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
     block = lambda i: F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF))
-    pairs = F.array(*(F.struct(F.lit(i * 4 + j).alias("blocks"), block(i).alias("x"), block(j).alias("y")) for i, j in combinations(range(4), 2)))
-    dealt = distinct.where(F.col("doc_id").isNotNull()).withColumn("part", F.explode(pairs))
-    links = dealt.repartition("part").select("doc_id", "fingerprint").mapInArrow(_link(bits), "a long, b long")
+    pairs = F.array(*(block(i) + F.shiftleft(block(j), 16) + F.lit((i * 4 + j) << 32) for i, j in combinations(range(4), 2)))
+    dealt = distinct.where(F.col("doc_id").isNotNull()).select(F.explode(pairs).alias("part"), "fingerprint", "doc_id")
+    links = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_link(bits), "a long, b long")
     groups = connected_components(links)
     named = distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("component_id")

@@ -24,7 +24,21 @@ ROWS_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 4_096
 QUERIES_AT_ONCE = 256
 FIRST_DEPTH = 32
-NONE = np.iinfo(np.int64).min
+#: Stands for no score yet; its negative is a whole number too.
+NONE = -np.iinfo(np.int64).max
+#: Sums of doubles that hold whole numbers are exact up to here.
+EXACT = 2.0**53
+
+
+def _largest(scores: np.ndarray, places: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest scores of every row, best first, with their places; equal scores go by place."""
+    kth = np.partition(scores, scores.shape[1] - k, axis=1)[:, -k]
+    row, column = np.nonzero(scores >= kth[:, None])
+    order = np.lexsort((places[row, column], -scores[row, column], row))
+    row, column = row[order], column[order]
+    taken = np.arange(len(row)) - np.searchsorted(row, row) < k
+    chosen = column[taken].reshape(-1, k)
+    return np.take_along_axis(scores, chosen, 1), np.take_along_axis(places, chosen, 1)
 
 
 def block_top_k(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,12 +46,17 @@ def block_top_k(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, k: int)
 
     ``own`` is each query's own position among the rows, or -1; it is never
     returned. Of equal scores the earlier row is first. Missing entries have
-    position -1. Products must be whole numbers below 2**53.
+    position -1. Raises OverflowError if a product might not fit into 64 bits.
     """
     count = len(rows)
+    largest = float(np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1])
+    if largest >= -float(NONE):
+        raise OverflowError("inner products of these vectors do not fit into 64 bits")
+    number, slack = (float, 0.0) if largest < EXACT else (np.int64, largest / EXACT * rows.shape[1])
+    exact_queries, exact_rows = queries.astype(number, copy=False), rows.astype(number, copy=False)
     order = np.argsort(rows, axis=0, kind="stable")
     lists = np.take_along_axis(rows, order, 0)
-    best = np.full((len(queries), k), NONE)
+    best, places = np.full((len(queries), k), NONE), np.full((len(queries), k), -1)
     seen = np.zeros(count, bool)
     active, depth = np.arange(len(queries)), 0
     while active.size and not seen.all():
@@ -47,18 +66,15 @@ def block_top_k(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, k: int)
         read[order[count - reach : count - depth]] = True
         new = np.flatnonzero(read & ~seen)
         seen |= read
-        # One whole number ranks by score, then by position.
-        ranks = (queries[active] @ rows[new].T).astype(np.int64) * count + (count - 1 - new)
-        ranks[own[active][:, None] == new] = NONE
-        merged = np.concatenate([best[active], ranks], axis=1)
-        best[active] = np.partition(merged, merged.shape[1] - k, axis=1)[:, -k:]
+        scores = (exact_queries[active] @ exact_rows[new].T).astype(np.int64, copy=False)
+        scores[own[active][:, None] == new] = NONE
+        at = np.where(scores == NONE, -1, new)
+        best[active], places[active] = _largest(np.hstack([best[active], scores]), np.hstack([places[active], at]), k)
         bound = np.maximum(queries[active] * lists[count - reach], queries[active] * lists[reach - 1]).sum(axis=1)
-        kth = best[active].min(axis=1)
-        active = active[(kth == NONE) | (kth // count <= bound)]
+        kth = best[active, -1]
+        active = active[(kth == NONE) | (kth <= bound + slack)]
         depth = reach
-    best = -np.sort(-best, axis=1)
-    found = best != NONE
-    return np.where(found, best // count, 0), np.where(found, count - 1 - best % count, -1)
+    return np.where(places < 0, 0, best), places
 
 
 def _search(k: int):
@@ -88,7 +104,8 @@ def exact_top_products(vectors: DataFrame, is_query: Column, k: int, scale: int
     Components are first turned into whole numbers, floor(scale * x). Queries
     are the rows for which ``is_query`` holds; a query is compared with every
     row but its own, and equal scores go to the smaller ``vec_id``. A query
-    with fewer than k other rows returns all of them. Which rows take part is
+    with fewer than k other rows returns all of them. Products are exact up to 64
+    bits; vectors that might exceed them raise an error. Which rows take part is
     told at :func:`usable_vectors`; an empty table gives an empty result.
     """
     whole = usable_vectors(vectors).withColumn(
