@@ -123,6 +123,10 @@ def test_quality_measures_and_rules(spark):
     assert "repeated_lines" in failed[9] and "capitals" in failed[11]
     plan = check_quality(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+    kept = check_quality(docs).where(F.size("failed") == 0)
+    assert {row["doc_id"] for row in kept.collect()} == {i for i, names in failed.items() if not names}
+    count = lambda frame: frame._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+    assert count(kept) == count(check_quality(docs))
 
 
 def merkle(digests):

@@ -102,6 +102,8 @@ def check_quality(docs: DataFrame) -> DataFrame:
     All rows and other columns stay as they are, repeated rows included; columns
     that bear an added name are replaced. Null and empty texts fail ``words``.
     Texts in scripts without spaces have few, long words, and fail ``word_length``.
+    Filtering on the result measures each text once.
     """
-    measured = docs.withColumn("measures", measures(F.col("text")))
-    return measured.withColumn("failed", failed_rules(lambda name: F.col(f"measures.{name}")))
+    # A filter on the result would be pushed below a plain projection and measure every text anew for each rule.
+    found = let(measures(F.col("text")), lambda m: F.struct(m.alias("measures"), failed_rules(lambda name: m[name]).alias("failed")))
+    return docs.drop("measures", "failed").select("*", F.inline(F.array(found)))
