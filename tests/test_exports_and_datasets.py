@@ -199,3 +199,15 @@ def test_compacted_orders_are_stored_once(spark, tmp_path):
     assert stored.count() == 50 and stored.select("updated_at").distinct().first()[0] == datetime(2024, 1, 3)
     table.upsert(orders.limit(1).withColumn("order_id", F.lit(99)))
     assert table.read().count() == 51
+
+
+def test_csv_lines_are_not_shuffled_to_drop_headers(spark, tmp_path):
+    write_csv(spark.range(50).selectExpr("id", "id % 3 as kind").repartition(3), str(tmp_path / "export"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = read_csv_text(spark, str(tmp_path / "export"))
+        plan = text._jdf.queryExecution().executedPlan().toString()
+        assert text.count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
