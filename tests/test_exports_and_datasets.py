@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.comparing import compare_tables
 from tillroll.plans import pipeline
+from tillroll.plans.ingest import matching_rows
 from tillroll.sources import replacing
 from tillroll.sources.csv import read_csv, read_csv_text, write_csv
 from tillroll.sources.inference import column_types, with_types
@@ -45,6 +46,24 @@ def test_written_exports_read_back_the_same_from_small_splits(spark, tmp_path, s
     assert sorted(map(tuple, back.collect())) == rows
 
 
+def test_compressed_exports_are_small_files_that_read_back_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.csv.ROWS_PER_FILE", 20)
+    rows = _texts(60)
+    frame = spark.createDataFrame(rows, "id long, a string, `b, c` string").coalesce(1)
+    write_csv(frame, str(tmp_path / "csv"), compressed=True)
+    assert len(list((tmp_path / "csv").glob("*.csv.gz"))) == 3
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), frame.schema).collect())) == rows
+
+
+def test_matching_rows_counts_copies_and_nulls_and_moves_each_row_once(spark, capsys):
+    left = spark.createDataFrame([(1, None), (1, None), (1, ""), (2, "a"), (2, "a"), (3, "b")], "id long, text string")
+    right = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (2, "a"), (4, "b")], "id long, text string")
+    found = matching_rows(left, right)
+    assert found.collect() == [(6, 3)]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_exports_of_other_writers(spark, tmp_path, small_splits):
     rows = [[str(i), a or "", b or ""] for i, a, b in _texts(40)]
     out = io.StringIO(newline="")
