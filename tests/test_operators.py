@@ -299,6 +299,16 @@ def test_tag_rows_keeps_one_copy_of_a_large_group_of_repeats(spark):
     assert kept == {tuple(r) for r in cleaning.survivors(raw, "shoppers").collect()}
 
 
+def test_tag_rows_moves_rows_once_to_find_survivors_and_once_to_mark_them(spark, capsys):
+    from tillroll.plans.quality import tag_rows
+    from tillroll.sources.tables import RAW_SCHEMAS
+
+    # A made-up shopper.
+    tag_rows(spark.createDataFrame([(1, "Ann", "ann@x.io", "F", "Oslo")], RAW_SCHEMAS["shoppers"]), "shoppers").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == 1 and plan.count("Aggregate") == 2
+
+
 def test_components_settle_on_hard_chains(spark):
     from tillroll.operators.components import connected_components
 

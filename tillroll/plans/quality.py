@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions import decimal_text_to_double, is_blank, parse_timestamp_text
 from tillroll.operators import cleaning
-from tillroll.session import ensure_checkpoint_dir, new_work_dir, use_utc
+from tillroll.session import new_work_dir, stored, use_utc
 from tillroll.sources.storage import read_dataset, write_dataset
 from tillroll.sources.tables import RAW_TABLES, read_raw
 
@@ -109,22 +109,17 @@ def tag_rows(raw: DataFrame, table: str) -> DataFrame:
 
     Exactly one copy of each key's survivor is kept; other valid rows of the
     key (exact repeats, disagreeing copies, superseded versions) are
-    duplicates. Rows get an id at the scan, and the first copy of a group of
-    identical rows is the one with the lowest id: a partial aggregate, so a
-    group holding a large share of the table collapses before the shuffle.
-    Only one row per distinct value meets the key survivors, and the ids of
-    kept copies join back on the id, a key without repeats, so no key's or
-    group's rows have to meet in one task.
+    duplicates. Rows get an id at the scan, which breaks the last ties between
+    copies, so each key's survivor is known by its id: a partial aggregate, in
+    which a key holding a large share of the table collapses before the
+    shuffle. The ids of kept rows join back on the id, a key without repeats,
+    so no key's rows have to meet in one task.
     """
     cols = raw.columns
-    # Ids are only stable within one materialisation, so the tagged rows are
-    # checkpointed once and every branch below reads the same ids.
-    ensure_checkpoint_dir(raw.sparkSession)
-    with_id = raw.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    firsts = with_id.groupBy(*cols).agg(F.min("_id").alias("_first"))
-    winners = cleaning.survivors(with_id.drop("_id"), table).select(*[F.col(c).alias(f"_w{i}") for i, c in enumerate(cols)])
-    cond = [F.col(c).eqNullSafe(F.col(f"_w{i}")) for i, c in enumerate(cols)]
-    kept_ids = firsts.join(winners, cond).select(F.col("_first").alias("_kept"))
+    # Ids are only stable within one materialisation, so the numbered rows are
+    # stored once and both branches below read the same ids.
+    with_id = stored(raw.withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    kept_ids = cleaning.survivors(with_id, table).select(F.col("_id").alias("_kept"))
     joined = with_id.join(kept_ids, F.col("_id") == F.col("_kept"), "left")
     reason = (
         F.when(~_all_present(table), "missing_required")
@@ -152,18 +147,13 @@ def quarantine(spark: SparkSession, source: str, out: str) -> DataFrame:
     """
     use_utc(spark)
     out = out.rstrip("/")
-    work = new_work_dir(spark, "tagged")
     parts = []
     for table in RAW_TABLES:
-        # Tag once, written by reason, so the rejects and the kept rows are
-        # read back with partition pruning instead of tagging twice.
-        raw = read_raw(spark, source, table)
-        write_dataset(tag_rows(raw, table), f"{work}/{table}", partition_by=["reason"])
-        tagged_schema = T.StructType([*raw.schema.fields, T.StructField("reason", T.StringType())])
-        tagged = spark.read.schema(tagged_schema).parquet(f"{work}/{table}")
+        # Tagged once and stored, as both the rejects and the kept rows are read from it.
+        tagged = stored(tag_rows(read_raw(spark, source, table), table), "tagged")
         write_dataset(tagged.where(F.col("reason") != "kept"), f"{out}/quarantine/{table}")
-        kept = tagged.where(F.col("reason") == "kept").drop("reason")
-        clean = cleaning.CLEANERS[table](kept)
+        # Kept rows are the survivors of their keys already.
+        clean = cleaning.NORMALISERS[table](tagged.where(F.col("reason") == "kept").drop("reason"))
         clean_name = cleaning.CLEAN_NAMES[table]
         write_dataset(clean, f"{out}/{clean_name}")
         rejects = read_dataset(spark, f"{out}/quarantine/{table}", tagged.schema)
