@@ -336,3 +336,20 @@ def test_event_funnel_reads_only_what_it_counts(spark, small_dir):
     plan = batch.event_funnel(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     read = plan.split("ReadSchema: struct<")[1].split(">")[0]
     assert {x.split(":")[0] for x in read.split(",")} == {"event_id", "user_id", "event_type", "received_at"}
+
+
+def test_rows_picked_whole_are_those_picked_by_column(spark):
+    from tillroll.operators import cleaning
+
+    rows = [(1, "b", 5), (1, "a", 3), (2, "c", 4), (1, "late", None), (3, None, 7), (3, "x", 8)]
+    df = spark.createDataFrame(rows, "id long, word string, at long")
+    for latest, want in ((False, {(1, "a", 3), (2, "c", 4), (3, None, 7)}), (True, {(1, "b", 5), (2, "c", 4), (3, "x", 8)})):
+        for whole in (False, True):
+            assert {tuple(r) for r in cleaning.keep_version(df, "id", "at", latest, whole).collect()} == want
+
+
+def test_sessions_are_joined_in_as_many_tasks_as_the_session_shuffles_to(spark):
+    from tillroll.operators import events
+
+    df = spark.range(100).selectExpr("id AS user_id", "timestamp_seconds(id) AS event_timestamp", "'view' AS event_type")
+    assert events.event_sessions(df).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -83,3 +83,13 @@ def test_export_is_a_dataset_with_its_own_codes(spark, small_dir):
     assert one.columns == ["buyer_code", "gender", "city", "order_month", "product_id", "category", "quantity", "total_item_price"]
     assert one.count() == two.count() > 0
     assert one.join(two, "buyer_code").isEmpty()
+
+
+def test_a_run_takes_tables_as_well_as_a_folder(spark, small_dir, tmp_path):
+    tables = {name: read_raw(spark, small_dir, name) for name in RAW_TABLES}
+    audits = [pipeline.run_pipeline(spark, source, str(tmp_path / name)) for name, source in (("a", small_dir), ("b", tables))]
+    assert len({frozenset(map(tuple, audit.collect())) for audit in audits}) == 1
+    del tables["reviews"]
+    with pytest.raises(ValueError, match="reviews"):
+        pipeline.run_pipeline(spark, tables, str(tmp_path / "c"))
+    assert not (tmp_path / "c").exists()

@@ -1,14 +1,14 @@
 """The batch job end to end: raw exports to ten published datasets, the
 row-count audit, the dashboard refresh and the partitioned sales export.
 
-``run_pipeline(spark, source, out)`` checks all six inputs, cleans each
-table once and writes it (events_clean is published, the other clean tables
-go to the run's work folder under ``spark.checkpoint.dir``), builds and
-writes order_details and reviews_with_products from the written clean
-tables, then the seven marts from the *written* fact and event tables.
-Reading back what was just written cuts the lineage, so no later step or
-audit count redoes a dedup shuffle or the three joins, and each mart scans
-compact Parquet with column pruning.
+``run_pipeline(spark, source, out)`` checks all six inputs and writes the
+clean tables that several datasets are made of: events_clean is published,
+orders and products go to the run's work folder under
+``spark.checkpoint.dir``. The other clean tables flow straight into
+order_details and reviews_with_products. The seven marts are made from the
+*written* fact, order and event tables. Reading back what was just written
+cuts the lineage, so no mart redoes a dedup shuffle or the three joins, and
+each scans compact Parquet with column pruning.
 """
 
 from __future__ import annotations
@@ -25,13 +25,26 @@ from tillroll.session import new_work_dir, stored, use_utc
 from tillroll.sources.csv import read_raw_csv
 from tillroll.sources.replacing import finish_replacement, replace_datasets
 from tillroll.sources.storage import land_raw, raw_manifest, read_dataset, read_landed, write_dataset
-from tillroll.sources.tables import RAW_TABLES, check_raw_inputs, read_all_raw
+from tillroll.sources.tables import RAW_SCHEMAS, RAW_TABLES, read_all_raw
 from tillroll.sources.versions import VersionedTable
 
 JOINED = ("order_details", "reviews_with_products")
 PUBLISHED = ("order_details", "reviews_with_products", "events_clean", *marts.MART_NAMES)
 
 
+#: The clean tables that more than one dataset is made of, or that are published.
+SHARED = ("products_clean", "orders_clean", "events_clean")
+
+
+def _raw_tables(spark: SparkSession, source: str | dict[str, DataFrame]) -> dict[str, DataFrame]:
+    if isinstance(source, str):
+        return read_all_raw(spark, source)
+    missing = [name for name in RAW_TABLES if name not in source]
+    if missing:
+        raise ValueError(f"missing raw tables: {', '.join(missing)}")
+    return {name: source[name].select(*RAW_SCHEMAS[name].names) for name in RAW_TABLES}
+
+
 def _count(df: DataFrame, stage: str, dataset: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(stage).alias("stage"), F.lit(dataset).alias("dataset"), "row_count"
@@ -45,9 +58,11 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def run_pipeline(spark: SparkSession, source: str, out: str) -> DataFrame:
+def run_pipeline(spark: SparkSession, source: str | dict[str, DataFrame], out: str) -> DataFrame:
     """Run the whole batch job from ``source`` into ``out``; return the audit.
 
+    ``source`` is the folder of the six raw exports, or the six raw tables by name,
+    such as the part of them that belongs to a period.
     The audit has 21 rows (stage, dataset, row_count): six raw tables, six
     clean tables, the two joined tables and the seven marts. Published
     datasets are counted from what was written, and the audit itself is
@@ -55,16 +70,14 @@ def run_pipeline(spark: SparkSession, source: str, out: str) -> DataFrame:
     """
     use_utc(spark)
     out = out.rstrip("/")
-    check_raw_inputs(spark, source)
-    raw = read_all_raw(spark, source)
-    # Each table is cleaned (one dedup shuffle) exactly once: the clean
-    # tables are written, events_clean as a published dataset and the rest
-    # under this run's work folder, and everything after reads them back.
+    raw = _raw_tables(spark, source)
+    # Clean tables with one use are not written: their rows move once less, and
+    # counting them for the audit takes no more than their keys.
     work = new_work_dir(spark, "clean")
-    clean = {}
-    for name, df in cleaning.clean_all(raw).items():
+    clean = cleaning.clean_all(raw)
+    for name in SHARED:
         path = f"{out}/{name}" if name in PUBLISHED else f"{work}/{name}"
-        write_dataset(df, path)
+        write_dataset(clean[name], path)
         clean[name] = spark.read.parquet(path)
     details = model.order_details(
         clean["order_items_clean"], clean["orders_clean"], clean["products_clean"], clean["users_clean"]

@@ -32,8 +32,8 @@ def standing_runs(spark: SparkSession, base: str) -> list[str]:
     return [f for f in folders if fs.exists(spark, f"{f}/{FINISHED}") and not fs.exists(spark, f"{f}/{UNDONE}")]
 
 
-def publish_run(spark: SparkSession, source: str, base: str) -> str:
-    """Run the batch job over ``source`` and make it the current run under ``base``; its folder.
+def publish_run(spark: SparkSession, source: str | dict[str, DataFrame], base: str) -> str:
+    """Run the batch job over ``source`` (a folder or the raw tables) and make it the current run under ``base``; its folder.
 
     A run that stops part-way stays unseen, and its folder is never used again.
     """

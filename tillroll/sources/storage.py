@@ -31,10 +31,11 @@ def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = Non
     A partitioned write is rebalanced by its partition columns first, so each
     task writes few partitions; adaptive execution splits a large partition
     (one month, or the kept rows) over several tasks and merges small ones.
+    Files are compressed with zstd, about a third smaller than by default.
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
