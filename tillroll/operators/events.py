@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import percent
+from tillroll.session import spread
 
 MICROS_PER_SECOND = 1_000_000
 DAY_MICROS = 24 * 3600 * MICROS_PER_SECOND
@@ -79,6 +80,7 @@ def event_sessions(events: DataFrame, bucket_micros: int = SESSION_BUCKET_MICROS
     pieces = numbered.groupBy("user_id", "_b", "_j").agg(
         F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_views")
     )
+    pieces = spread(pieces, "user_id")
     along = Window.partitionBy("user_id").orderBy("_s")
     opens = F.coalesce((F.col("_s") - F.lag("_e").over(along)) > F.lit(SESSION_GAP_MICROS), F.lit(True))
     indexed = pieces.withColumn("_open", opens.cast("int")).withColumn(
