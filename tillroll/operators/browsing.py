@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum, round_amount
-from tillroll.session import stored
+from tillroll.session import spread, stored
 
 HOUR = 3_600_000_000
 #: How long before an order an event still counts as its touch.
@@ -78,7 +78,8 @@ def also_viewed_products(events: DataFrame, n: int = 5, least_common: int = 2, h
     seen = events.where((F.col("event_type") == "view") & F.col("product_id").isNotNull())
     views = stored(seen.select("user_id", "product_id").distinct(), "product-viewers")
     busy = views.groupBy("user_id").agg(F.count(F.lit(1)).alias("products")).where(F.col("products") > heavy)
-    marked = views.join(busy, "user_id", "left")
+    # An account's views multiply into pairs in the task that holds them.
+    marked = spread(views, "user_id").join(busy, "user_id", "left")
     products = stored(
         marked.groupBy("product_id").agg(
             F.count(F.lit(1)).alias("viewers"), F.array_sort(F.collect_list(F.when(F.col("products").isNotNull(), F.col("user_id")))).alias("heavy")
