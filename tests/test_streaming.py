@@ -220,3 +220,12 @@ def test_landing_leaves_the_raw_zone_alone_when_an_export_is_bad(spark, small_di
     with pytest.raises(ValueError, match="event_type"):
         land_raw(spark, str(source), str(zone))
     assert not zone.exists()
+
+
+def test_a_batch_takes_several_files(spark, tmp_path):
+    source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "events"), str(tmp_path / "ckpt")
+    for i in range(4):
+        _append(spark, [_event(i, 1, "view", i)], "user_events", source)
+    jobs.ingest_events(spark, source, table, ckpt, files_per_batch=2)
+    batches = spark.read.parquet(table).groupBy(jobs.BATCH_COLUMN).count().collect()
+    assert sorted(r["count"] for r in batches) == [2, 2]
