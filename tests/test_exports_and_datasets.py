@@ -55,6 +55,18 @@ def test_compressed_exports_are_small_files_that_read_back_the_same(spark, tmp_p
     assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), frame.schema).collect())) == rows
 
 
+@pytest.mark.parametrize("compressed", [False, True])
+def test_plain_exports_are_read_without_storing_their_lines(spark, tmp_path, monkeypatch, compressed):
+    monkeypatch.setattr("tillroll.sources.csv.stored", lambda *_: pytest.fail("lines were stored"))
+    texts = [None, "", " padded ", "\n", "\n\nx", 'a "b", c', "\\", '"', "#", ",", "\n\"\n", "é🎉"]
+    rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in texts for b in texts)]
+    frame = spark.createDataFrame(rows, "id long, a string, `b, c` string").repartition(2)
+    write_csv(frame, str(tmp_path / "csv"), compressed)
+    back = read_csv(spark, str(tmp_path / "csv"), frame.schema)
+    assert sorted(map(tuple, back.collect())) == rows
+    assert back.count() == len(rows)
+
+
 def test_matching_rows_counts_copies_and_nulls_and_moves_each_row_once(spark, capsys):
     left = spark.createDataFrame([(1, None), (1, None), (1, ""), (2, "a"), (2, "a"), (3, "b")], "id long, text string")
     right = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (2, "a"), (4, "b")], "id long, text string")
@@ -230,3 +242,16 @@ def test_csv_lines_are_not_shuffled_to_drop_headers(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan
+
+
+def test_stored_csv_lines_are_not_shuffled_to_drop_headers(spark, tmp_path):
+    # The private-use character is one that Spark's CSV reader would not keep.
+    write_csv(spark.range(50).selectExpr("id", "'\ue000' as kind").repartition(3), str(tmp_path / "export"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = read_csv_text(spark, str(tmp_path / "export"))
+        plan = text._jdf.queryExecution().executedPlan().toString()
+        assert text.where("kind = '\ue000'").count() == 50
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
